@@ -22,3 +22,9 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def delete_own_file(spark: SparkSession, path: str) -> bool:
+    """Delete one file that the calling job itself wrote earlier in the same run."""
+    p, fs = _path(spark, path)
+    return bool(fs.delete(p, False))
