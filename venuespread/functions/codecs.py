@@ -11,16 +11,28 @@ from . import times
 CORRUPT = "_corrupt_record"
 
 
-def strict_from_json(text: Column, schema: T.StructType) -> Column:
-    """``from_json`` that yields null, not a partly filled struct, for bad text.
+def lenient_from_json(text: Column, schema: T.StructType) -> Column:
+    """``from_json`` with an extra ``_corrupt_record`` field holding text that did not parse.
+
+    Compute it once in a projection and pass the result to ``strict_fields``.
+    """
+    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
+    return F.from_json(text, with_corrupt, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+
+
+def strict_fields(parsed: Column, schema: T.StructType) -> Column:
+    """The decoded struct of a ``lenient_from_json`` column, or null for bad text.
 
     Spark keeps the fields it read before a syntax error; text that is not one
     complete JSON object must instead decode to nothing at all.
     """
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_json(text, with_corrupt, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
     fields = [parsed.getField(f.name).alias(f.name) for f in schema.fields]
-    return F.when(text.isNotNull() & parsed.getField(CORRUPT).isNull() & parsed.isNotNull(), F.struct(*fields))
+    return F.when(parsed.isNotNull() & parsed.getField(CORRUPT).isNull(), F.struct(*fields))
+
+
+def strict_from_json(text: Column, schema: T.StructType) -> Column:
+    """``strict_fields(lenient_from_json(...))`` in one expression, for cheap or one-off uses."""
+    return strict_fields(lenient_from_json(text, schema), schema)
 
 
 OPPORTUNITY_PAYLOAD = T.StructType(

@@ -25,11 +25,15 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     (``is_object`` is false).  Null, NaN and infinite prices are kept as they are.
     """
     text = F.col("value").cast("string")
-    d = codecs.strict_from_json(text, schemas.SNAPSHOT_MESSAGE)
-    return messages.select(
+    parsed = messages.select("msg_offset", text.alias("value"),
+                             codecs.lenient_from_json(text, schemas.SNAPSHOT_MESSAGE).alias("parsed"))
+    d = codecs.strict_fields(F.col("parsed"), schemas.SNAPSHOT_MESSAGE)
+    fields = parsed.select("msg_offset", "value", d.alias("d"))
+    d = F.col("d")
+    return fields.select(
         "msg_offset",
-        text.alias("value"),
-        text.isNull().alias("value_is_null"),
+        "value",
+        F.col("value").isNull().alias("value_is_null"),
         d.isNotNull().alias("is_object"),
         d.getField("timestamp").alias("timestamp"),
         times.parse_event_time(d.getField("timestamp")).alias("event_time"),

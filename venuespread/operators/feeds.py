@@ -38,10 +38,9 @@ _MAP_BODY = T.StructType([
 _SPOT_BODY = T.StructType([T.StructField("data", T.MapType(T.StringType(), T.StringType()))])
 
 
-def _array_items(body: F.Column) -> F.Column:
+def _array_items(elements: F.Column) -> F.Column:
     # Each element is kept as raw JSON text, then read as an object, so that one
     # element that is not an object does not void the whole array.
-    elements = F.when(F.ltrim(body).startswith("["), F.from_json(body, "array<string>"))
     objects = F.transform(elements, lambda x: F.from_json(x, "map<string,string>"))
     return F.transform(
         objects,
@@ -54,8 +53,7 @@ def _array_items(body: F.Column) -> F.Column:
     )
 
 
-def _map_items(body: F.Column) -> F.Column:
-    result = codecs.strict_from_json(body, _MAP_BODY).getField("result")
+def _map_items(result: F.Column) -> F.Column:
     return F.transform(
         F.map_entries(result),
         lambda e: F.struct(
@@ -67,8 +65,7 @@ def _map_items(body: F.Column) -> F.Column:
     )
 
 
-def _spot_items(body: F.Column, symbol: F.Column) -> F.Column:
-    data = codecs.strict_from_json(body, _SPOT_BODY).getField("data")
+def _spot_items(data: F.Column, symbol: F.Column) -> F.Column:
     return F.when(
         F.map_contains_key(data, F.lit("amount")),
         F.array(F.struct(
@@ -88,43 +85,55 @@ def feed_entries(responses: DataFrame) -> DataFrame:
     whole); ``reason`` is null for a valid item, else ``bad_shape``,
     ``missing_field`` or ``bad_price``.  Responses of other venues give nothing.
     Copies of one response (same ``seq``) give identical rows.
+
+    Each step is its own projection so that a body is parsed once, and the
+    items and the price are computed once per row rather than per reference.
     """
     ex = F.col("exchange")
     body = F.col("body")
+    parsed = responses.where(ex.isin(ARRAY_FEED, SPOT_FEED, MAP_FEED)).select(
+        "seq", "ts", "exchange", F.col("symbol").alias("request_symbol"),
+        F.when((ex == ARRAY_FEED) & F.ltrim(body).startswith("["),
+               F.from_json(body, "array<string>")).alias("array_body"),
+        F.when(ex == MAP_FEED, codecs.lenient_from_json(body, _MAP_BODY)).alias("map_body"),
+        F.when(ex == SPOT_FEED, codecs.lenient_from_json(body, _SPOT_BODY)).alias("spot_body"),
+    )
     items = (
-        F.when(ex == ARRAY_FEED, _array_items(body))
-        .when(ex == MAP_FEED, _map_items(body))
-        .when(ex == SPOT_FEED, _spot_items(body, F.col("symbol")))
+        F.when(ex == ARRAY_FEED, _array_items(F.col("array_body")))
+        .when(ex == MAP_FEED, _map_items(codecs.strict_fields(F.col("map_body"), _MAP_BODY).getField("result")))
+        .when(ex == SPOT_FEED, _spot_items(codecs.strict_fields(F.col("spot_body"), _SPOT_BODY).getField("data"),
+                                           F.col("request_symbol")))
     ).cast(f"array<{_ITEM}>")
+    listed = parsed.select("seq", "ts", "exchange", "request_symbol", items.alias("items"))
     marker = F.array(F.struct(
-        F.when(ex == SPOT_FEED, F.col("symbol")).alias("symbol"),
+        F.when(ex == SPOT_FEED, F.col("request_symbol")).alias("symbol"),
         F.lit(None).cast("string").alias("price_text"),
         F.lit(False).alias("has_price"),
         F.lit(False).alias("is_obj"),
     )).cast(f"array<{_ITEM}>")
-    parsed = responses.where(ex.isin(*[ARRAY_FEED, SPOT_FEED, MAP_FEED])).select(
-        "seq", "ts", "exchange", F.col("symbol").alias("request_symbol"),
-        items.isNotNull().alias("shape_ok"),
-        F.coalesce(items, marker).alias("items"),
+    shaped = listed.select(
+        "seq", "ts", "exchange", "request_symbol",
+        F.col("items").isNotNull().alias("shape_ok"),
+        F.coalesce(F.col("items"), marker).alias("items"),
     )
-    exploded = parsed.select(
+    exploded = shaped.select(
         "seq", "ts", "exchange", "request_symbol", "shape_ok",
         F.posexplode("items").alias("pos", "item"),
     )
+    priced = exploded.select("*", price_from_text(F.col("item").getField("price_text")).alias("price"))
     it = F.col("item")
-    price = price_from_text(it.getField("price_text"))
     reason = (
         F.when(~F.col("shape_ok"), F.lit(BAD_SHAPE))
         .when((F.col("exchange") != SPOT_FEED)
               & (~it.getField("is_obj") | it.getField("symbol").isNull() | ~it.getField("has_price")),
               F.lit(MISSING_FIELD))
-        .when(price.isNull(), F.lit(BAD_PRICE))
+        .when(F.col("price").isNull(), F.lit(BAD_PRICE))
     )
-    return exploded.select(
+    return priced.select(
         "seq", "ts", "exchange", "request_symbol",
         F.when(F.col("shape_ok"), F.col("pos")).otherwise(F.lit(-1)).alias("pos"),
         it.getField("symbol").alias("symbol"),
-        price.alias("price"),
+        "price",
         reason.alias("reason"),
     )
 
