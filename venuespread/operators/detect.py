@@ -30,9 +30,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     d = codecs.strict_fields(F.col("parsed"), schemas.SNAPSHOT_MESSAGE)
     fields = parsed.select("msg_offset", "value", d.alias("d"))
     d = F.col("d")
-    return fields.select(
-        "msg_offset",
-        "value",
+    decoded = F.struct(
         F.col("value").isNull().alias("value_is_null"),
         d.isNotNull().alias("is_object"),
         d.getField("timestamp").alias("timestamp"),
@@ -42,14 +40,21 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         d.getField("max_diff").alias("max_diff"),
         d.getField("max_diff_pct").alias("max_diff_pct"),
     )
+    # A one-row generator ends the decoding: filters on decoded fields stay above
+    # it instead of being pushed down and re-parsing the JSON per reference.
+    return fields.select("msg_offset", "value", F.inline_outer(F.array(decoded)))
 
 
 def venue_prices_long(decoded: DataFrame) -> DataFrame:
     """One row per price entry of every message with a parsed time and a pair."""
+    # The validity test sits inside the generator input and the outer form is
+    # used, so that no filter is inferred and pushed below the JSON parse
+    # (which would re-parse the value once per reference).
+    usable = F.col("event_time").isNotNull() & F.col("trading_pair").isNotNull()
     return (
-        decoded.where(F.col("event_time").isNotNull() & F.col("trading_pair").isNotNull())
-        .select("msg_offset", "event_time", "trading_pair",
-                F.explode("prices").alias("exchange", "price"))
+        decoded.select("msg_offset", "event_time", "trading_pair",
+                       F.explode_outer(F.when(usable, F.col("prices"))).alias("exchange", "price"))
+        .where(F.col("exchange").isNotNull())
     )
 
 

@@ -116,10 +116,12 @@ def feed_entries(responses: DataFrame) -> DataFrame:
         F.col("items").isNotNull().alias("shape_ok"),
         F.coalesce(F.col("items"), marker).alias("items"),
     )
+    # The outer form keeps Spark from inferring a size filter on ``items`` and
+    # pushing it below this projection, which would build the items twice.
     exploded = shaped.select(
         "seq", "ts", "exchange", "request_symbol", "shape_ok",
-        F.posexplode("items").alias("pos", "item"),
-    )
+        F.posexplode_outer("items").alias("pos", "item"),
+    ).where(F.col("pos").isNotNull())
     priced = exploded.select("*", price_from_text(F.col("item").getField("price_text")).alias("price"))
     it = F.col("item")
     reason = (

@@ -43,6 +43,13 @@ def prices_as_of(per_tick: DataFrame, interval_seconds: int = DEFAULT_INTERVAL_S
     (``lead``), or to the last tick of any series (a scalar subquery), and is
     expanded with ``sequence``.  Output size is ticks x series, never quotes x ticks.
     """
+    from ..session import shared_root
+
+    shared_root(per_tick.sparkSession)
+    # The per-tick table (series x ticks, far smaller than the quotes) is cut from
+    # its lineage once, so the fill and the last-tick subquery do not each re-run
+    # the feed parsing.  The checkpoint lives in the shared checkpoint folder.
+    per_tick = per_tick.checkpoint()
     step = F.expr(f"make_dt_interval(0, 0, 0, {interval_seconds})")
     last_tick = per_tick.agg(F.max("tick")).scalar()
     w = Window.partitionBy("exchange", "trading_pair").orderBy("tick")
@@ -120,11 +127,18 @@ def snapshot_messages(snapshots: DataFrame) -> DataFrame:
 def stale_venue_prices(quotes: DataFrame, max_age_seconds: int = 600,
                        interval_seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
     """Series whose latest quote is older than ``max_age_seconds`` at the last tick."""
-    last_tick = quotes.agg(F.max(times.tick_of(F.col("ts"), interval_seconds))).scalar()
+    from ..session import shared_root
+
+    shared_root(quotes.sparkSession)
+    # One row per series: its latest quote time and its last tick, checkpointed so
+    # the global last tick is read from this small table, not from the quotes again.
     latest = (
         quotes.groupBy("exchange", "trading_pair")
-        .agg(F.max_by(F.col("ts"), F.struct("ts", "seq")).alias("quoted_at"))
+        .agg(F.max_by(F.col("ts"), F.struct("ts", "seq")).alias("quoted_at"),
+             F.max(times.tick_of(F.col("ts"), interval_seconds)).alias("last_series_tick"))
+        .checkpoint()
     )
+    last_tick = latest.agg(F.max("last_series_tick")).scalar()
     age_us = F.unix_micros(last_tick) - F.unix_micros(F.col("quoted_at"))
     return (
         latest.where(age_us > max_age_seconds * times.MICROS_PER_SECOND)
