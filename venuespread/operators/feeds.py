@@ -244,7 +244,7 @@ def canonical_pairs(entries: DataFrame, watch_pairs: DataFrame) -> DataFrame:
     tracked = broadcast_if_small(
         watch_pairs.select("trading_pair").distinct().withColumn("tracked", F.lit(True))
     )
-    seen = valid_entries(entries).select("exchange", "symbol").distinct()
+    seen = valid_entries(entries).where(F.col("symbol").isNotNull()).select("exchange", "symbol").distinct()
     return (
         seen.withColumn("trading_pair", canonical_pair(F.col("exchange"), F.col("symbol")))
         .join(tracked, "trading_pair", "left")

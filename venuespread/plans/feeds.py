@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import feeds, snapshots
@@ -79,10 +80,16 @@ def ingest_feed_responses(spark: SparkSession, tables_dir: str, out_dir: str | N
     """
     responses, entries = _entries(spark, tables_dir)
     out = (out_dir or fresh_folder(spark, "ingest")).rstrip("/")
-    feeds.rejected_quotes(entries).write.mode("overwrite").parquet(f"{out}/quarantine")
-    clean = feeds.normalise_quotes(entries, read_table(spark, tables_dir, "feed_symbols"),
-                                   read_table(spark, tables_dir, "watch_pairs"))
-    clean.write.mode("overwrite").parquet(f"{out}/quotes")
+    # Two sinks read the parsed entries: keep the narrow entry rows (not the raw
+    # bodies) for the second write; lost blocks are recomputed from the scan.
+    entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        feeds.rejected_quotes(entries).write.mode("overwrite").parquet(f"{out}/quarantine")
+        clean = feeds.normalise_quotes(entries, read_table(spark, tables_dir, "feed_symbols"),
+                                       read_table(spark, tables_dir, "watch_pairs"))
+        clean.write.mode("overwrite").parquet(f"{out}/quotes")
+    finally:
+        entries.unpersist()
     return spark.read.parquet(f"{out}/quotes")
 
 
