@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL, run by DuckDB over the same captured tables."""
+"""Jobs against independent SQL for the same results, run by DuckDB over the same captured tables."""
 
 import collections
 import datetime as dt
@@ -64,7 +64,7 @@ def captured(request, data_root):
 
 
 @pytest.mark.parametrize("sql_name", sorted(CASES))
-def test_job_matches_reference_sql(spark, captured, sql_name):
+def test_job_matches_duckdb_sql(spark, captured, sql_name):
     folder, con = captured
     got = CASES[sql_name](spark, folder)
     cur = con.execute((SQL / f"{sql_name}.sql").read_text())

@@ -41,7 +41,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         d.getField("max_diff_pct").alias("max_diff_pct"),
     )
     # A one-row generator ends the decoding: filters on decoded fields stay above
-    # it instead of being pushed down and re-parsing the JSON per reference.
+    # it instead of being pushed down and re-parsing the JSON for each use.
     return fields.select("msg_offset", "value", F.inline_outer(F.array(decoded)))
 
 
@@ -49,7 +49,7 @@ def venue_prices_long(decoded: DataFrame) -> DataFrame:
     """One row per price entry of every message with a parsed time and a pair."""
     # The validity test sits inside the generator input and the outer form is
     # used, so that no filter is inferred and pushed below the JSON parse
-    # (which would re-parse the value once per reference).
+    # (which would re-parse the value for each use).
     usable = F.col("event_time").isNotNull() & F.col("trading_pair").isNotNull()
     return (
         decoded.select("msg_offset", "event_time", "trading_pair",

@@ -87,7 +87,7 @@ def feed_entries(responses: DataFrame) -> DataFrame:
     Copies of one response (same ``seq``) give identical rows.
 
     Each step is its own projection so that a body is parsed once, and the
-    items and the price are computed once per row rather than per reference.
+    items and the price are computed once per row rather than once per use.
     """
     ex = F.col("exchange")
     body = F.col("body")
