@@ -149,3 +149,15 @@ def test_empty_board_has_no_summary(spark, tables_dir):
     assert reports.board_summary(spark, tables_dir).count() == 0
 
 
+
+
+def test_pair_spread_hourly(spark):
+    rows = [msg(1, "2026-03-01T00:10:00", "P", {"a": 100.0, "b": 101.0}),
+            msg(2, "2026-03-01T00:50:00", "P", {"a": 100.0, "b": 103.0}),
+            msg(3, "2026-03-01T01:05:00", "P", {"a": 100.0, "b": None}),
+            msg(4, "2026-03-01T01:06:00", "P", {"a": 50.0, "b": 51.0}),
+            (5, B, None)]
+    decoded = detect.decode_messages(spark.createDataFrame(rows, MSG_DDL))
+    got = {(r.hour.hour, r.snapshots, r.min_spread_pct, r.avg_spread_pct, r.max_spread_pct)
+           for r in audit.spread_by_hour(decoded).collect()}
+    assert got == {(0, 2, 1.0, 2.0, 3.0), (1, 1, 2.0, 2.0, 2.0)}

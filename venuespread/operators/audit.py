@@ -114,3 +114,25 @@ def history_reconciliation(stored: DataFrame, computed: DataFrame, rel: float =
     )
     return j.select("trading_pair", "timestamp", status.alias("status"),
                     sp.alias("stored_profit"), cp.alias("computed_profit")).where(F.col("status").isNotNull())
+
+
+def spread_by_hour(decoded: DataFrame) -> DataFrame:
+    """Per pair and UTC hour of event time: how many snapshots could be priced and their spread range.
+
+    Each message's spread is recomputed from its own usable prices (as in
+    ``snapshot_spread``); messages without a parsed time, a pair or a spread are
+    left out.  The aggregation combines map-side, so a hot pair is reduced per
+    task before the shuffle.
+    """
+    from ..functions import times
+
+    _, pct = recomputed_spread(F.col("prices"))
+    rows = decoded.select(
+        "trading_pair", times.floor_time(F.col("event_time"), 3600).alias("hour"), pct.alias("spread_pct"),
+    ).where(F.col("hour").isNotNull() & F.col("trading_pair").isNotNull() & F.col("spread_pct").isNotNull())
+    return rows.groupBy("trading_pair", "hour").agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.min("spread_pct").alias("min_spread_pct"),
+        F.avg("spread_pct").alias("avg_spread_pct"),
+        F.max("spread_pct").alias("max_spread_pct"),
+    )

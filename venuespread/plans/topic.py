@@ -100,3 +100,8 @@ def history_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.history_reconciliation(stored, computed)
 
 
+
+
+def pair_spread_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair and hour: priced snapshot messages and the min, mean and max recomputed spread."""
+    return audit.spread_by_hour(_decoded(spark, tables_dir))
