@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
-from ..session import ensure_utc, fresh_folder
+from ..session import ensure_utc, fresh_folder, prefer_rocksdb_state
 from ..sources import fs, streams
 from ..sources.tables import read_table
 from ..streaming import detection, ingest, snapshots, venues
@@ -18,6 +18,7 @@ from ..streaming import detection, ingest, snapshots, venues
 
 def _detect(spark: SparkSession, tables_dir: str) -> detection.DetectionStores:
     ensure_utc(spark)
+    prefer_rocksdb_state(spark)
     stores = detection.DetectionStores(fresh_folder(spark, "detection"))
     messages = streams.table_stream(spark, tables_dir, "price_messages", schemas.PRICE_MESSAGES)
     detection.start_detection(spark, messages, stores).awaitTermination()
@@ -45,6 +46,7 @@ def resume_detection_stream(spark: SparkSession, tables_dir: str, chunks: int =
     view, which must equal that of an uninterrupted run.
     """
     ensure_utc(spark)
+    prefer_rocksdb_state(spark)
     root = fresh_folder(spark, "detection-drill")
     stores = detection.DetectionStores(f"{root}/stores")
     landing = f"{root}/landing"
@@ -70,6 +72,7 @@ def resume_detection_stream(spark: SparkSession, tables_dir: str, chunks: int =
 def stream_best_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Update-mode best venues per snapshot key; returns the last emitted row per key."""
     ensure_utc(spark)
+    prefer_rocksdb_state(spark)
     root = fresh_folder(spark, "best-venues")
     messages = streams.table_stream(spark, tables_dir, "price_messages", schemas.PRICE_MESSAGES)
     venues.start_best_venues(spark, messages, f"{root}/out", f"{root}/checkpoint").awaitTermination()
@@ -79,6 +82,7 @@ def stream_best_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_ingest_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuous quote ingest from captured responses; returns the appended quotes table."""
     ensure_utc(spark)
+    prefer_rocksdb_state(spark)
     root = fresh_folder(spark, "quote-ingest")
     responses = streams.table_stream(spark, tables_dir, "feed_responses", schemas.FEED_RESPONSES)
     ingest.start_quote_ingest(spark, responses, read_table(spark, tables_dir, "feed_symbols"),
@@ -90,6 +94,7 @@ def stream_ingest_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_price_snapshots(spark: SparkSession, tables_dir: str, interval_seconds: int = 60) -> DataFrame:
     """Stateful snapshot building from the response stream; returns the snapshots emitted for closed ticks."""
     ensure_utc(spark)
+    prefer_rocksdb_state(spark)
     root = fresh_folder(spark, "snapshot-stream")
     responses = streams.table_stream(spark, tables_dir, "feed_responses", schemas.FEED_RESPONSES)
     snapshots.start_snapshot_stream(spark, responses, read_table(spark, tables_dir, "feed_symbols"),

@@ -53,3 +53,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+_DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Use the RocksDB state store for new streams unless the session chose a provider.
+
+    Stream state here (snapshot keys, seen response ids) can outgrow executor
+    memory; RocksDB keeps it on local disk with the checkpoint as the durable
+    copy.  A provider set explicitly in the session is left alone.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, _DEFAULT_STATE_STORE) == _DEFAULT_STATE_STORE:
+        spark.conf.set(key, _ROCKSDB_STATE_STORE)

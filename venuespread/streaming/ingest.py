@@ -9,6 +9,7 @@ appended to the quotes table; both replace a replayed batch's earlier files.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,14 +25,19 @@ def start_quote_ingest(spark: SparkSession, responses: DataFrame, feed_symbols:
     out = out_dir.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        entries = feeds.feed_entries(batch)
-        tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        (feeds.rejected_quotes(entries).select("*", tag)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{out}/quarantine"))
-        (feeds.normalise_quotes(entries, symbols, pairs).select("*", tag)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{out}/quotes"))
+        # Two writes read the batch: persist the parsed entries so the
+        # de-duplication state and the parsing run once per micro-batch.
+        entries = feeds.feed_entries(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            tag = F.lit(batch_id).cast("bigint").alias("batch_id")
+            (feeds.rejected_quotes(entries).select("*", tag)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(f"{out}/quarantine"))
+            (feeds.normalise_quotes(entries, symbols, pairs).select("*", tag)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(f"{out}/quotes"))
+        finally:
+            entries.unpersist()
 
     return (responses.dropDuplicates(["seq"]).writeStream
             .foreachBatch(write)

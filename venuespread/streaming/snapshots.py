@@ -22,6 +22,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -125,12 +126,16 @@ def start_snapshot_stream(spark: SparkSession, responses: DataFrame, feed_symbol
     out = out_dir.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        snaps = snapshots.with_spread(snapshots.assemble_snapshots(batch))
-        tagged = snaps.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{out}/snapshots"))
-        (snapshots.snapshot_messages(snaps).write.mode("overwrite")
-         .text(f"{out}/topic/batch_id={batch_id}"))
+        # Two writes read the batch: persist it so the stateful step runs once.
+        snaps = snapshots.with_spread(snapshots.assemble_snapshots(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            tagged = snaps.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(f"{out}/snapshots"))
+            (snapshots.snapshot_messages(snaps).write.mode("overwrite")
+             .text(f"{out}/topic/batch_id={batch_id}"))
+        finally:
+            snaps.unpersist()
 
     filled = filled_prices_stream(quote_entries(responses, feed_symbols, watch_pairs), interval_seconds, lateness)
     return (filled.writeStream.outputMode("append").foreachBatch(write)
