@@ -85,3 +85,37 @@ def test_quote_ingest_and_snapshot_streams(spark, tables_dir):
     assert rows_of(streamed, scols) == rows_of(batch, scols)
     kraken_ticks = [r.timestamp for r in streamed.collect() if "kraken" in r.prices]
     assert len(kraken_ticks) == streamed.count()  # the silent venue keeps its last price
+
+
+def test_revision_and_late_drop(spark, tmp_path):
+    """Four micro-batches: the second revises 00:00:00, the fourth is late for it and keeps 00:05:30."""
+    from venuespread import schemas
+    from venuespread.sources import streams as sources
+    from venuespread.streaming import detection
+
+    def value(ts, prices):
+        return json.dumps({"timestamp": ts, "trading_pair": "P", "prices": prices})
+
+    batches = [
+        [value("2026-03-01T00:00:00", {"a": 100.0, "b": 101.0})],
+        [value("2026-03-01T00:00:00", {"c": 99.0}), value("2026-03-01T00:05:00", {"a": 100.0, "b": 102.0})],
+        [value("2026-03-01T00:06:00", {"a": 100.0, "b": 103.0})],
+        [value("2026-03-01T00:00:00", {"d": 50.0}), value("2026-03-01T00:05:30", {"a": 100.0, "b": 104.0})],
+    ]
+    landing = str(tmp_path / "landing")
+    offset = 0
+    for i, values in enumerate(batches):
+        rows = []
+        for v in values:
+            rows.append((offset, dt.datetime(2026, 3, 1), v))
+            offset += 1
+        spark.createDataFrame(rows, MSG_DDL).coalesce(1).write.parquet(f"{landing}/chunk_{i:04d}")
+    stores = detection.DetectionStores(str(tmp_path / "stores"))
+    messages = sources.file_stream(spark, schemas.PRICE_MESSAGES, sources.landing_glob(landing), max_files_per_trigger=1)
+    detection.start_detection(spark, messages, stores).awaitTermination()
+    got = {(r.timestamp.minute, r.timestamp.second): (r.buy_exchange, r.sell_exchange, r.buy_price)
+           for r in detection.history_view(spark, stores).collect()}
+    assert got == {(0, 0): ("c", "b", 99.0), (5, 0): ("a", "b", 100.0), (6, 0): ("a", "b", 100.0),
+                   (5, 30): ("a", "b", 100.0)}
+    counts = {r.batch_id: r.rows for r in detection.batch_metrics(spark, stores).collect()}
+    assert counts == {0: 1, 1: 2, 2: 1, 3: 1}
