@@ -292,23 +292,34 @@ def normalise_quotes(entries: DataFrame, feed_symbols: DataFrame, watch_pairs: D
     several valid entries of one response map to the same pair (map-feed
     crosses read as BTC/USDT), the later one in the body wins.
     """
+    return (
+        subscribed_entries(valid_entries(entries), feed_symbols, watch_pairs)
+        .groupBy("seq", "trading_pair")
+        .agg(F.max_by(F.struct("ts", "exchange", "price"), F.col("pos")).alias("q"))
+        .select("seq", F.col("q.ts").alias("ts"), F.col("q.exchange").alias("exchange"),
+                "trading_pair", F.col("q.price").alias("price"))
+    )
+
+
+def subscribed_entries(valid: DataFrame, feed_symbols: DataFrame, watch_pairs: DataFrame) -> DataFrame:
+    """Valid entries of configured venues and watched pairs, array-feed symbols subscribed.
+
+    One left join marks subscribed array-feed symbols, so the entries (and the
+    response bodies under them) are read once rather than once per feed.
+    """
     from ..session import broadcast_if_small
 
     subscribed = broadcast_if_small(
         feed_symbols.where(F.col("exchange") == ARRAY_FEED).select("exchange", "symbol").distinct()
+        .withColumn("subscribed", F.lit(True))
     )
     venues = broadcast_if_small(feed_symbols.select("exchange").distinct())
     watched = broadcast_if_small(watch_pairs.select("trading_pair").distinct())
-    valid = valid_entries(entries)
-    array_ok = valid.where(F.col("exchange") == ARRAY_FEED).join(subscribed, ["exchange", "symbol"], "left_semi")
-    others = valid.where(F.col("exchange") != ARRAY_FEED)
     return (
-        array_ok.unionByName(others)
+        valid.join(subscribed, ["exchange", "symbol"], "left")
+        .where((F.col("exchange") != ARRAY_FEED) | F.col("subscribed").isNotNull())
+        .drop("subscribed")
         .join(venues, "exchange", "left_semi")
         .withColumn("trading_pair", canonical_pair(F.col("exchange"), F.col("symbol")))
         .join(watched, "trading_pair", "left_semi")
-        .groupBy("seq", "trading_pair")
-        .agg(F.max_by(F.struct("ts", "exchange", "price"), F.col("pos")).alias("q"))
-        .select("seq", F.col("q.ts").alias("ts"), F.col("q.exchange").alias("exchange"),
-                "trading_pair", F.col("q.price").alias("price"))
     )

@@ -29,8 +29,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators import feeds, snapshots
-from ..session import broadcast_if_small
-from ..functions.pairs import ARRAY_FEED, canonical_pair
 
 FILLED_SCHEMA = "exchange string, trading_pair string, tick timestamp, price double"
 STATE_SCHEMA = "next_tick long, carry double, pending string"
@@ -42,18 +40,8 @@ def quote_entries(responses: DataFrame, feed_symbols: DataFrame, watch_pairs: Da
     The batch rule "later entry in a body wins" needs no aggregation here: the
     stateful step keeps the last quote by (ts, seq, pos) anyway.
     """
-    subscribed = broadcast_if_small(
-        feed_symbols.where(F.col("exchange") == ARRAY_FEED).select("exchange", "symbol").distinct())
-    venues = broadcast_if_small(feed_symbols.select("exchange").distinct())
-    watched = broadcast_if_small(watch_pairs.select("trading_pair").distinct())
-    valid = feeds.valid_entries(feeds.feed_entries(responses))
-    arrays = valid.where(F.col("exchange") == ARRAY_FEED).join(subscribed, ["exchange", "symbol"], "left_semi")
-    others = valid.where(F.col("exchange") != ARRAY_FEED)
     return (
-        arrays.unionByName(others)
-        .join(venues, "exchange", "left_semi")
-        .withColumn("trading_pair", canonical_pair(F.col("exchange"), F.col("symbol")))
-        .join(watched, "trading_pair", "left_semi")
+        feeds.subscribed_entries(feeds.valid_entries(feeds.feed_entries(responses)), feed_symbols, watch_pairs)
         .select("exchange", "trading_pair", "ts", "seq", "pos", "price")
     )
 
