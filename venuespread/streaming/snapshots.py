@@ -21,6 +21,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -73,15 +74,21 @@ def carry_forward(interval_seconds: int):
                 old = pending.get(t)
                 if old is None or tuple(cand[:3]) > tuple(old[:3]):
                     pending[t] = cand
-        out_ticks, out_prices = [], []
+        out_ticks = np.empty(0, dtype="int64")
+        out_prices = np.empty(0, dtype="float64")
         start = next_tick if next_tick is not None else (min(pending) if pending else None)
         if start is not None and last_closed is not None and start <= last_closed:
-            for t in range(start, last_closed + 1, step):
-                if t in pending:
-                    carry = pending.pop(t)[3]
-                if carry is not None:
-                    out_ticks.append(t)
-                    out_prices.append(carry)
+            # Forward-fill the closed ticks: each takes the latest quoted tick at or before it.
+            grid = np.arange(start, last_closed + 1, step, dtype="int64")
+            quoted = np.array(sorted(t for t in pending if t <= last_closed), dtype="int64")
+            quoted_prices = np.array([pending.pop(int(t))[3] for t in quoted], dtype="float64")
+            idx = np.searchsorted(quoted, grid, side="right") - 1
+            filled = np.where(idx >= 0, quoted_prices[np.maximum(idx, 0)] if len(quoted) else np.nan,
+                              np.nan if carry is None else carry)
+            keep = ~np.isnan(filled)
+            out_ticks, out_prices = grid[keep], filled[keep]
+            if len(quoted):
+                carry = float(quoted_prices[-1])
             next_tick = last_closed + step
         wake = next_tick if carry is not None else (min(pending) if pending else None)
         if wake is None:
@@ -89,7 +96,7 @@ def carry_forward(interval_seconds: int):
         else:
             state.update((next_tick, carry, json.dumps({str(k): list(v) for k, v in pending.items()})))
             state.setTimeoutTimestamp(wake // 1000 - 1)
-        if out_ticks:
+        if len(out_ticks):
             yield pd.DataFrame({
                 "exchange": exchange, "trading_pair": pair,
                 "tick": pd.to_datetime(pd.Series(out_ticks, dtype="int64"), unit="us"),
