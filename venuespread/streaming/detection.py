@@ -121,4 +121,5 @@ def history_view(spark: SparkSession, stores: DetectionStores) -> DataFrame:
 
 
 def batch_metrics(spark: SparkSession, stores: DetectionStores) -> DataFrame:
-    return spark.read.parquet(stores.metrics).select("batch_id", "rows", "profitable_rows")
+    return spark.read.parquet(stores.metrics).select(
+        F.col("batch_id").cast("bigint").alias("batch_id"), "rows", "profitable_rows")
