@@ -88,6 +88,19 @@ def latest_per_pair(view: DataFrame) -> DataFrame:
     )
 
 
+def latest_per_pair_from_log(log: DataFrame) -> DataFrame:
+    """``latest_per_pair(latest_versions(log))`` without resolving the whole history.
+
+    Every version of a key shares the key's timestamp, so each pair's newest key
+    is found from a two-column aggregate (combined map-side, one row per pair),
+    and versions are resolved only for the rows of those keys.
+    """
+    from ..session import broadcast_if_small
+
+    newest = broadcast_if_small(log.groupBy("trading_pair").agg(F.max("timestamp").alias("timestamp")))
+    return latest_per_pair(latest_versions(log.join(newest, ["trading_pair", "timestamp"], "left_semi")))
+
+
 def board_columns(df: DataFrame) -> list[Column]:
     """The monitor's seven display columns of an opportunity row."""
     return [

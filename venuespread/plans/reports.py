@@ -50,7 +50,8 @@ def distinct_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored pair's newest opportunity, whatever its age."""
-    return history.latest_per_pair(history_view(spark, tables_dir))
+    ensure_utc(spark)
+    return history.latest_per_pair_from_log(read_table(spark, tables_dir, "arb_history"))
 
 
 def exchange_side_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +115,7 @@ def latest_recent_per_pair(spark: SparkSession, tables_dir: str, now: Now = None
 def latest_with_fallback(spark: SparkSession, tables_dir: str, now: Now = None) -> DataFrame:
     """Every stored pair's newest live recent entry, else its newest history row."""
     recent_latest = recent.latest_per_key_pair(_live(spark, tables_dir, now))
-    history_latest = history.latest_per_pair(history_view(spark, tables_dir))
+    history_latest = history.latest_per_pair_from_log(read_table(spark, tables_dir, "arb_history"))
     return recent.latest_with_fallback(recent_latest, history_latest)
 
 
