@@ -161,3 +161,16 @@ def test_pair_spread_hourly(spark):
     got = {(r.hour.hour, r.snapshots, r.min_spread_pct, r.avg_spread_pct, r.max_spread_pct)
            for r in audit.spread_by_hour(decoded).collect()}
     assert got == {(0, 2, 1.0, 2.0, 3.0), (1, 1, 2.0, 2.0, 2.0)}
+
+
+def test_quote_gaps(spark):
+    from venuespread.operators import snapshots
+
+    t = dt.datetime(2026, 3, 1, 0, 1)
+    m = dt.timedelta(minutes=1)
+    rows = [("a", "P", t, 1.0), ("a", "P", t + m, 1.0), ("a", "P", t + 4 * m, 1.0), ("a", "P", t + 6 * m, 1.0),
+            ("b", "P", t, 2.0), ("b", "P", t + m, 2.0)]
+    per_tick = spark.createDataFrame(rows, "exchange string, trading_pair string, tick timestamp, price double")
+    got = {(r.exchange, r.quoted_ticks, r.longest_gap_seconds, r.longest_gap_start)
+           for r in snapshots.quote_gaps(per_tick).collect()}
+    assert got == {("a", 4, 120, t + 2 * m), ("b", 2, 0, None)}

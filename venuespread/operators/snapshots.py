@@ -145,3 +145,32 @@ def stale_venue_prices(quotes: DataFrame, max_age_seconds: int = 600,
         .select("exchange", "trading_pair", "quoted_at",
                 times.seconds_between(last_tick, F.col("quoted_at")).alias("age_seconds"))
     )
+
+
+def quote_gaps(per_tick: DataFrame, interval_seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
+    """Per series: ticks with a fresh quote and the longest stretch of ticks carried without one.
+
+    Works on the per-tick table, so the window per series holds one row per
+    quoted tick (bounded by the time span), not one per quote.  A gap is the
+    time from one quoted tick to the next minus one interval; ``longest_gap_start``
+    is the first carried tick of the longest gap (the earliest on a tie), null
+    when the series was quoted at every tick.
+    """
+    w = Window.partitionBy("exchange", "trading_pair").orderBy("tick")
+    step = interval_seconds * times.MICROS_PER_SECOND
+    gaps = per_tick.select(
+        "exchange", "trading_pair", "tick",
+        ((F.unix_micros(F.lead("tick").over(w)) - F.unix_micros("tick") - F.lit(step)) / F.lit(times.MICROS_PER_SECOND))
+        .cast("bigint").alias("gap_seconds"),
+    )
+    longest = F.max(F.struct(F.col("gap_seconds"), (-F.unix_micros("tick")).alias("neg_tick_us")))
+    return (
+        gaps.groupBy("exchange", "trading_pair")
+        .agg(F.count(F.lit(1)).alias("quoted_ticks"), longest.alias("g"))
+        .select(
+            "exchange", "trading_pair", "quoted_ticks",
+            F.coalesce(F.col("g.gap_seconds"), F.lit(0)).cast("bigint").alias("longest_gap_seconds"),
+            F.when(F.col("g.gap_seconds") > 0,
+                   F.timestamp_micros(-F.col("g.neg_tick_us") + F.lit(step))).alias("longest_gap_start"),
+        )
+    )

@@ -152,3 +152,8 @@ def responses_to_opportunities(spark: SparkSession, tables_dir: str, tick_second
                                threshold: float = 0.01) -> DataFrame:
     """End to end: captured responses, through tick snapshots, to opportunities above ``threshold``."""
     return snapshots.snapshot_opportunities(_snapshots(spark, tables_dir, tick_seconds), threshold)
+
+
+def venue_quote_gaps(spark: SparkSession, tables_dir: str, tick_seconds: int = TICK_SECONDS) -> DataFrame:
+    """Per venue and pair: quoted ticks and the longest stretch carried forward without a fresh quote."""
+    return snapshots.quote_gaps(snapshots.last_price_per_tick(quotes(spark, tables_dir), tick_seconds), tick_seconds)
