@@ -174,3 +174,18 @@ def test_quote_gaps(spark):
     got = {(r.exchange, r.quoted_ticks, r.longest_gap_seconds, r.longest_gap_start)
            for r in snapshots.quote_gaps(per_tick).collect()}
     assert got == {("a", 4, 120, t + 2 * m), ("b", 2, 0, None)}
+
+
+def test_array_feed_item_that_is_not_an_object(spark):
+    from venuespread.operators import feeds
+
+    rows = [(1, B, "binance", None, '[{"symbol":"AUSDT","price":"1.5"},7,{"symbol":"BUSDT","price":null},'
+                                    '{"price":"2"},{"symbol":"AUSDT","price":"1.75"}]'),
+            (2, B, "binance", None, '[{"symbol":"CUSDT","price":"3"}]')]
+    raw = spark.createDataFrame(rows, "seq bigint, ts timestamp, exchange string, symbol string, body string")
+    entries = feeds.feed_entries(raw)
+    got = sorted((r.seq, r.pos, r.symbol, r.reason) for r in entries.collect())
+    assert got == [(1, 0, "AUSDT", None), (1, 1, None, "missing_field"), (1, 2, "BUSDT", "bad_price"),
+                   (1, 3, None, "missing_field"), (1, 4, "AUSDT", None), (2, 0, "CUSDT", None)]
+    prices = {(r.seq, r.symbol): r.price for r in feeds.parse_ticker_array(entries).collect()}
+    assert prices == {(1, "AUSDT"): 1.75, (2, "CUSDT"): 3.0}

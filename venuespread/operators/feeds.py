@@ -38,10 +38,15 @@ _MAP_BODY = T.StructType([
 _SPOT_BODY = T.StructType([T.StructField("data", T.MapType(T.StringType(), T.StringType()))])
 
 
-def _array_items(elements: F.Column) -> F.Column:
-    # Each element is kept as raw JSON text, then read as an object, so that one
-    # element that is not an object does not void the whole array.
-    objects = F.transform(elements, lambda x: F.from_json(x, "map<string,string>"))
+def _array_items(body: F.Column) -> F.Column:
+    # The body is read as an array of objects in one parse.  Only when that
+    # fails (some element is not an object) is each element kept as raw JSON
+    # text and read on its own, so one bad element does not void the array.
+    is_array = F.ltrim(body).startswith("[")
+    direct = F.from_json(body, "array<map<string,string>>")
+    elements = F.from_json(body, "array<string>")
+    objects = F.when(is_array, F.coalesce(
+        direct, F.transform(elements, lambda x: F.from_json(x, "map<string,string>"))))
     return F.transform(
         objects,
         lambda m: F.struct(
@@ -93,13 +98,12 @@ def feed_entries(responses: DataFrame) -> DataFrame:
     body = F.col("body")
     parsed = responses.where(ex.isin(ARRAY_FEED, SPOT_FEED, MAP_FEED)).select(
         "seq", "ts", "exchange", F.col("symbol").alias("request_symbol"),
-        F.when((ex == ARRAY_FEED) & F.ltrim(body).startswith("["),
-               F.from_json(body, "array<string>")).alias("array_body"),
+        F.when(ex == ARRAY_FEED, _array_items(body)).alias("array_body"),
         F.when(ex == MAP_FEED, codecs.lenient_from_json(body, _MAP_BODY)).alias("map_body"),
         F.when(ex == SPOT_FEED, codecs.lenient_from_json(body, _SPOT_BODY)).alias("spot_body"),
     )
     items = (
-        F.when(ex == ARRAY_FEED, _array_items(F.col("array_body")))
+        F.when(ex == ARRAY_FEED, F.col("array_body"))
         .when(ex == MAP_FEED, _map_items(codecs.strict_fields(F.col("map_body"), _MAP_BODY).getField("result")))
         .when(ex == SPOT_FEED, _spot_items(codecs.strict_fields(F.col("spot_body"), _SPOT_BODY).getField("data"),
                                            F.col("request_symbol")))
