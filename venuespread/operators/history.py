@@ -35,7 +35,22 @@ def latest_versions(log: DataFrame) -> DataFrame:
 
 def in_lookback(view: DataFrame, now: Column, hours: int) -> DataFrame:
     """Rows strictly after ``now - hours``; no upper bound, so future rows stay."""
-    return view.where(F.col("timestamp") > now - F.make_dt_interval(hours=F.lit(hours)))
+    return scan_history(view, since=now - F.make_dt_interval(hours=F.lit(hours)))
+
+
+def scan_history(view: DataFrame, trading_pair: str | None = None, since: Column | None = None,
+                 columns: list[str] | None = None) -> DataFrame:
+    """Keyed history read by pair, by time (strictly after ``since``), or whole.
+
+    Both predicates are on key columns, so they are pushed below version
+    resolution to the scan.
+    """
+    out = view
+    if trading_pair is not None:
+        out = out.where(F.col("trading_pair") == F.lit(trading_pair))
+    if since is not None:
+        out = out.where(F.col("timestamp") > since)
+    return out.select(*(columns or out.columns))
 
 
 def side_totals(view: DataFrame) -> DataFrame:

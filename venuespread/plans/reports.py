@@ -72,7 +72,7 @@ def route_performance(spark: SparkSession, tables_dir: str, now: Now = None, hou
 def opportunity_history(spark: SparkSession, tables_dir: str, trading_pair: str = "BTC/USDT",
                         now: Now = None, hours: int = 1, min_profit: float = 0.0) -> DataFrame:
     """One pair's stored opportunities after ``now - hours``, at or above ``min_profit``, newest first."""
-    view = history_view(spark, tables_dir).where(F.col("trading_pair") == F.lit(trading_pair))
+    view = history.scan_history(history_view(spark, tables_dir), trading_pair=trading_pair)
     return (
         history.in_lookback(view, as_time(now), hours)
         .where(F.col("profit_pct") >= min_profit)

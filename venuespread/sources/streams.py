@@ -68,3 +68,16 @@ def stage_chunk(df: DataFrame, folder: str, order_column: str, bounds: tuple[int
 def landing_glob(folder: str) -> str:
     """The file pattern a stream reads from a landing folder of staged chunks."""
     return f"{folder.rstrip('/')}/chunk_*/*.parquet"
+
+
+def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
+    """Write snapshot messages (a ``value`` column of JSON text) to a Kafka topic, unkeyed.
+
+    Needs the Kafka connector on the classpath; the folder sink used by the
+    batch jobs (``DataFrame.write.text``) carries the same values.
+    """
+    (messages.select(F.col("value").cast("string").alias("value"))
+     .write.format("kafka")
+     .option("kafka.bootstrap.servers", servers)
+     .option("topic", topic)
+     .save())
