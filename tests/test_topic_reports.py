@@ -183,3 +183,28 @@ def test_upsert_reconcile_and_compact(spark, topic_rows):
             rec.append((k[0], k[1], "different", a[6], b.profit_pct))
     assert same(topic.history_reconciliation(spark, folder).collect(), rec)
     assert same(reports.compact_history(spark, folder).collect(), list(stored.values()))
+
+
+def test_published_messages_round_trip(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from venuespread import schemas
+    from venuespread.plans import feeds
+
+    folder = f"{data_root}/sf0.01"
+    published = feeds.publish_snapshots(spark, folder)
+    decoded = published.select(F.from_json("value", schemas.SNAPSHOT_MESSAGE).alias("m")).select(
+        F.to_timestamp("m.timestamp").alias("timestamp"), "m.trading_pair", "m.prices", "m.max_diff", "m.max_diff_pct")
+    keys = {json.loads(r.value).keys().__len__() for r in published.limit(50).collect()}
+    assert keys == {5}
+    texts = [json.loads(r.value)["timestamp"] for r in published.limit(5).collect()]
+    assert all(re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:00", t) for t in texts)
+    built = feeds.build_snapshots(spark, folder)
+
+    def comparable(df):
+        # Maps cannot be compared by set operations; sorted entry arrays can.
+        return df.withColumn("prices", F.array_sort(F.map_entries("prices")))
+
+    assert comparable(decoded).exceptAll(comparable(built)).count() == 0
+    assert comparable(built).exceptAll(comparable(decoded)).count() == 0
+    assert decoded.count() == built.count()
