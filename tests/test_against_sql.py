@@ -34,6 +34,14 @@ CASES = {
     "last_price_per_minute": feeds.last_price_per_tick,
     "carried_prices_per_minute": feeds.prices_as_of,
     "quorum_snapshots_per_minute": feeds.build_snapshots,
+    "board_lines_all_history": reports.history_board_lines,
+    "board_of_newest_entries": reports.monitor_board,
+    "message_price_entries": topic.venue_prices_long,
+    "message_spreads": topic.snapshot_spread,
+    "unusable_messages": topic.invalid_messages,
+    "latest_price_per_venue": feeds.last_price_per_venue,
+    "carried_price_maps": feeds.assemble_snapshots,
+    "snapshot_opportunities_per_minute": feeds.responses_to_opportunities,
 }
 
 
@@ -53,9 +61,9 @@ def norm(v):
     return v
 
 
-@pytest.fixture(scope="module", params=["sf0.01"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def captured(request, data_root):
-    folder = f"{data_root}/{request.param}"
+    folder = f"{data_root}/{request.param}" if request.param.startswith("sf") else f"{data_root}/{request.param}"
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
