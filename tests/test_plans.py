@@ -45,3 +45,24 @@ def test_broadcast_only_below_the_bound(spark):
         "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
     plain = broadcast_if_small(df, max_rows=5)
     assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_own_history_store_prunes_date_partitions(spark, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from venuespread.sources.history_store import HistoryStore
+
+    days = [dt.datetime(2026, 3, d, 12) for d in (1, 2, 3)]
+    opps = spark.createDataFrame(
+        [(t, "P", "a", "b", 1.0, 2.0, 100.0, 0.0) for t in days],
+        "timestamp timestamp, trading_pair string, buy_exchange string, sell_exchange string, buy_price double, "
+        "sell_price double, profit_pct double, volume_limit double")
+    store = HistoryStore(spark, str(tmp_path / "history"))
+    store.write_batch(opps, 0)
+    since = F.lit(dt.datetime(2026, 3, 2, 13))
+    view = store.view(since)
+    assert [r.timestamp for r in view.collect()] == [days[2]]
+    scan = [line for line in physical(view).splitlines() if "FileScan parquet" in line][0]
+    assert "PartitionFilters: [isnotnull(event_date" in scan and "event_date" in scan.split("PartitionFilters")[1]

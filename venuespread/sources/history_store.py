@@ -47,14 +47,24 @@ class HistoryStore:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date", "batch_id").parquet(self.log_path))
 
-    def log(self) -> DataFrame:
-        """Every stored version (base log first, then this store's batches)."""
+    def log(self, since: Column | None = None) -> DataFrame:
+        """Every stored version (base log first, then this store's batches).
+
+        With ``since``, only versions of keys strictly after it are read.  This
+        store writes ``event_date`` as the date of the key's timestamp, so every
+        version of a key sits in one date partition and whole partitions before
+        the date of ``since`` are pruned; the timestamp filter (a key column) is
+        applied to both parts and pushed to their scans.
+        """
         parts = []
         if self.base_log is not None:
-            parts.append(self.base_log.select(*schemas.HISTORY_COLUMNS))
+            base = self.base_log.select(*schemas.HISTORY_COLUMNS)
+            parts.append(base if since is None else base.where(F.col("timestamp") > since))
         if fs.exists(self.spark, self.log_path):
-            parts.append(self.spark.read.schema(schemas.HISTORY_LOG).parquet(self.log_path)
-                         .select(*schemas.HISTORY_COLUMNS))
+            own = self.spark.read.schema(schemas.HISTORY_LOG).parquet(self.log_path).select(*schemas.HISTORY_COLUMNS)
+            if since is not None:
+                own = own.where((F.col("event_date") >= F.to_date(since)) & (F.col("timestamp") > since))
+            parts.append(own)
         if not parts:
             return self.spark.createDataFrame([], schemas.HISTORY_LOG)
         out = parts[0]
@@ -62,9 +72,9 @@ class HistoryStore:
             out = out.unionByName(p)
         return out
 
-    def view(self) -> DataFrame:
-        """The keyed table: one current version per (trading_pair, timestamp)."""
-        return history.latest_versions(self.log())
+    def view(self, since: Column | None = None) -> DataFrame:
+        """The keyed table: one current version per (trading_pair, timestamp), optionally after ``since``."""
+        return history.latest_versions(self.log(since))
 
     def next_batch_id(self) -> int:
         """One more than the greatest batch id stored so far (0 for an empty log)."""
