@@ -63,7 +63,9 @@ def norm(v):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def captured(request, data_root):
-    folder = f"{data_root}/{request.param}" if request.param.startswith("sf") else f"{data_root}/{request.param}"
+    folder = f"{data_root}/{request.param}"
+    if not Path(folder).is_dir():
+        pytest.skip(f"no {request.param} tables under the test data folder")
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
