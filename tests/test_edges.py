@@ -41,6 +41,7 @@ def test_ties_go_to_greatest_name(spark):
 
 
 def test_zero_and_non_finite_prices(spark):
+    # Prices are made up for the test, including the non-finite ones.
     rows = [msg(1, "2026-03-01T00:00:00", "Z", {"a": 0, "b": 1})]
     assert detect_rows(spark, rows) == set()
     nan_row = (2, B, '{"timestamp": "2026-03-01T00:00:02", "trading_pair": "N", '
@@ -57,6 +58,7 @@ def test_messages_pool_by_key(spark):
 
 
 def test_bad_messages_give_nothing_and_are_quarantined(spark):
+    # Broken and truncated message texts below are made up for the test.
     rows = [(1, B, None), (2, B, '{"timestamp": "2026-03-01T00:00:00", "trading_pair": "P", "prices": {"a": np(1)}}'),
             (3, B, '[1, 2]'), msg(4, "2026-03-01 00:00:00", "P", {"a": 1, "b": 2}),
             msg(5, "2026-03-01T00:00:00", None, {"a": 1, "b": 2}), msg(6, "2026-03-01T00:00:00", "P", {}),
@@ -179,6 +181,7 @@ def test_quote_gaps(spark):
 def test_array_feed_item_that_is_not_an_object(spark):
     from venuespread.operators import feeds
 
+    # A made-up array body with a bare number, a null price and an item without a symbol.
     rows = [(1, B, "binance", None, '[{"symbol":"AUSDT","price":"1.5"},7,{"symbol":"BUSDT","price":null},'
                                     '{"price":"2"},{"symbol":"AUSDT","price":"1.75"}]'),
             (2, B, "binance", None, '[{"symbol":"CUSDT","price":"3"}]')]

@@ -23,6 +23,7 @@ def messages():
         rows.append((i, base, value))
         if i % 10 == 0:
             rows.append((1000 + i, base, value))  # a retried message
+    # A null value and a truncated value, made up for the test.
     rows.append((5000, base, None))
     rows.append((5001, base, '{"timestamp": "2026-03-01T00:00:00", "trading_pair": "X", "pri'))
     return rows
