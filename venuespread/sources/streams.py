@@ -34,7 +34,11 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.Stru
 
 def kafka_topic_stream(spark: SparkSession, servers: str, topic: str,
                        starting_offsets: str = "latest") -> DataFrame:
-    """The snapshot topic read from Kafka as ``msg_offset, broker_ts, value``."""
+    """The snapshot topic read from Kafka as ``msg_offset, broker_ts, value``.
+
+    ``msg_offset`` is the Kafka offset, unique within one topic partition; the
+    snapshot topic is written unkeyed, and detection needs no offset at all.
+    """
     raw = (spark.readStream.format("kafka")
            .option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic)
