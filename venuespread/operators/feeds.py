@@ -283,7 +283,8 @@ def feed_health_hourly(responses: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def normalise_quotes(entries: DataFrame, feed_symbols: DataFrame, watch_pairs: DataFrame) -> DataFrame:
+def normalise_quotes(entries: DataFrame, feed_symbols: DataFrame | None = None, watch_pairs: DataFrame | None = None,
+                     lookups: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> DataFrame:
     """Clean quotes for tracked pairs: one row per (seq, trading_pair).
 
     Array-feed items must be subscribed in ``feed_symbols``; the other feeds are
@@ -292,7 +293,7 @@ def normalise_quotes(entries: DataFrame, feed_symbols: DataFrame, watch_pairs: D
     crosses read as BTC/USDT), the later one in the body wins.
     """
     return (
-        subscribed_entries(valid_entries(entries), feed_symbols, watch_pairs)
+        subscribed_entries(valid_entries(entries), feed_symbols, watch_pairs, lookups)
         .groupBy("seq", "trading_pair")
         .agg(F.max_by(F.struct("ts", "exchange", "price"), F.col("pos")).alias("q"))
         .select("seq", F.col("q.ts").alias("ts"), F.col("q.exchange").alias("exchange"),
@@ -300,11 +301,11 @@ def normalise_quotes(entries: DataFrame, feed_symbols: DataFrame, watch_pairs: D
     )
 
 
-def subscribed_entries(valid: DataFrame, feed_symbols: DataFrame, watch_pairs: DataFrame) -> DataFrame:
-    """Valid entries of configured venues and watched pairs, array-feed symbols subscribed.
+def feed_lookups(feed_symbols: DataFrame, watch_pairs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three small lookup sides of quote normalisation, each broadcast after a size check.
 
-    One left join marks subscribed array-feed symbols, so the entries (and the
-    response bodies under them) are read once rather than once per feed.
+    (subscribed array-feed symbols, configured venues, watched pairs).  A
+    stream prepares them once and reuses them for every micro-batch.
     """
     subscribed = broadcast_if_small(
         feed_symbols.where(F.col("exchange") == ARRAY_FEED).select("exchange", "symbol").distinct()
@@ -312,6 +313,17 @@ def subscribed_entries(valid: DataFrame, feed_symbols: DataFrame, watch_pairs: D
     )
     venues = broadcast_if_small(feed_symbols.select("exchange").distinct())
     watched = broadcast_if_small(watch_pairs.select("trading_pair").distinct())
+    return subscribed, venues, watched
+
+
+def subscribed_entries(valid: DataFrame, feed_symbols: DataFrame | None = None, watch_pairs: DataFrame | None = None,
+                       lookups: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Valid entries of configured venues and watched pairs, array-feed symbols subscribed.
+
+    One left join marks subscribed array-feed symbols, so the entries (and the
+    response bodies under them) are read once rather than once per feed.
+    """
+    subscribed, venues, watched = lookups or feed_lookups(feed_symbols, watch_pairs)
     return (
         valid.join(subscribed, ["exchange", "symbol"], "left")
         .where((F.col("exchange") != ARRAY_FEED) | F.col("subscribed").isNotNull())

@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import feeds
-from ..session import broadcast_if_small
 
 
 def start_quote_ingest(spark: SparkSession, responses: DataFrame, feed_symbols: DataFrame,
                        watch_pairs: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
-    symbols = broadcast_if_small(feed_symbols)
-    pairs = broadcast_if_small(watch_pairs)
+    lookups = feeds.feed_lookups(feed_symbols, watch_pairs)
     out = out_dir.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -33,7 +31,7 @@ def start_quote_ingest(spark: SparkSession, responses: DataFrame, feed_symbols:
             (feeds.rejected_quotes(entries).select("*", tag)
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(f"{out}/quarantine"))
-            (feeds.normalise_quotes(entries, symbols, pairs).select("*", tag)
+            (feeds.normalise_quotes(entries, lookups=lookups).select("*", tag)
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(f"{out}/quotes"))
         finally:
