@@ -17,7 +17,7 @@ from venuespread.llm.batches import table
 from venuespread.session import fresh_folder
 
 WORDS = r"[^\x20\x09-\x0D]+"
-BITS, LEVELS = 10, 6  # hash bits that each histogram resolves, and how many histograms there are
+BITS, LEVELS = 12, 4  # hash bits that each histogram resolves, and how many histograms there are
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
