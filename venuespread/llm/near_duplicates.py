@@ -22,6 +22,7 @@ from venuespread.session import fresh_folder
 SHINGLE = 5  # words
 THRESHOLD = 0.8
 BANDS, ROWS = 25, 6  # texts of similarity 0.8 share a band with a probability of 0.9995
+SPLITS = 10  # further coordinates, by which crowded buckets are split
 
 
 def shingles(texts: list[str | None]) -> list[np.ndarray]:
@@ -36,7 +37,7 @@ def shingles(texts: list[str | None]) -> list[np.ndarray]:
     return out
 
 
-def signatures(sets: list[np.ndarray], weights: list[np.ndarray] | None = None, size: int = BANDS * ROWS) -> np.ndarray:
+def signatures(sets: list[np.ndarray], weights: list[np.ndarray] | None = None, size: int = BANDS * ROWS + SPLITS) -> np.ndarray:
     """A row of ``size`` dart heights for each set; the rows of empty sets are infinite.
 
     ``weights`` are positive numbers, 1 by default.
@@ -75,7 +76,7 @@ def signatures(sets: list[np.ndarray], weights: list[np.ndarray] | None = None,
 
 def bands(rows: np.ndarray) -> np.ndarray:
     """A hash of each band of each signature, different for different bands."""
-    parts = rows.view(np.uint64).reshape(len(rows), BANDS, ROWS)
+    parts = rows[:, : BANDS * ROWS].copy().view(np.uint64).reshape(len(rows), BANDS, ROWS)
     out = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), parts.shape[:2])
     for i in range(ROWS):
         out = scramble(out + parts[:, :, i])
@@ -88,7 +89,9 @@ def _sketches():
         short = [np.unique((s >> np.uint64(32)).astype(np.uint32)) for s in sets]
         # Texts with equal sets have equal sums of their elements.
         same = [int(np.bitwise_xor.reduce(scramble(s ^ np.uint64(len(s)))).view(np.int64)) if len(s) else None for s in sets]
-        return same, [b if len(s) else [] for b, s in zip(bands(signatures(sets)).tolist(), sets, strict=True)], [s.tobytes() for s in short]
+        rows = signatures(sets)
+        found = [b if len(s) else [] for b, s in zip(bands(rows).tolist(), sets, strict=True)]
+        return same, found, rows[:, -SPLITS:].copy().view(np.int64).tolist(), [s.tobytes() for s in short]
 
     return work
 
@@ -114,13 +117,14 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", thre
     are 64-bit numbers; rows with a null key are left out, as nothing can refer to them.
 
     Texts with equal shingles go on as one.  In each bucket of a band all texts
-    are compared with one of them, and those that differ from it are compared
-    anew among themselves, until no bucket has two left: groups of any size
-    take a few comparisons for each text instead of all pairs.
+    are compared with one of them.  Those that differ from it, as texts with
+    a common passage do, are split by one more coordinate and compared anew, until
+    no bucket has two left.  Groups of any size thus take a few comparisons for
+    each text instead of all pairs.
     """
     spark, folder = df.sparkSession, fresh_folder(df.sparkSession, "near-duplicates")
     texts = df.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    add_columns(texts, _sketches, ["text"], "same bigint, bands array<bigint>, shingles binary", ["id"]).write.parquet(f"{folder}/texts")
+    add_columns(texts, _sketches, ["text"], "same bigint, bands array<bigint>, splits array<bigint>, shingles binary", ["id"]).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     first = texts.where("same is not null").groupBy("same").agg(F.min("id").alias("first"))
     members = (
@@ -143,6 +147,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", thre
         found.append(pairs.where("similar").select("a", "b"))
         rest = rest.withColumns({"a": F.greatest("id", "centre"), "b": F.least("id", "centre")})
         rest = rest.join(pairs.where("not similar"), ["a", "b"], "left_semi").select("bucket", "id")
+        split = F.xxhash64("bucket", F.element_at("splits", step % SPLITS + 1))
+        rest = rest.join(texts.select("id", "splits"), "id").select(split.alias("bucket"), "id")
         crowded = rest.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
         step += 1
         rest.join(crowded, "bucket").write.parquet(f"{folder}/left{step}")
