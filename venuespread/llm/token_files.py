@@ -30,6 +30,7 @@ from venuespread.session import fresh_folder
 INDEX = "file string, offset bigint, doc_id bigint, n_tokens bigint, width int"
 RECORDS = "file string, doc_id bigint, start bigint, n_tokens bigint, ids binary"
 HEAD = struct.Struct("<QI")
+MARKS = ".,;:!?)*$%#&|"
 CACHED = 1_000_000  # words, about 200 MB
 
 
@@ -55,12 +56,13 @@ def records(stream) -> Iterator[bytes]:
         yield payload
 
 
-class WordIds(dict):
+class WordIds:
     """Ids of words between white space, which the vocabulary drops: a text's ids are those of its words in turn."""
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
 
+        self.known: dict[str, bytes] = {}
         self.library = Tokenizer.from_str(spec)
         self.library.no_padding()
         self.library.no_truncation()
@@ -73,23 +75,33 @@ class WordIds(dict):
         return [np.array(e.ids, self.type) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, words: list[str]) -> None:
-        """Add new words; those of letters alone are encoded in one go and told apart by their last tokens."""
-        letters = [w for w in words if w.isalpha()]
+        """Add new words.
+
+        Letters and marks never share a token, so that marks at a word's end are
+        added to the ids of its letters.  Words of letters alone are encoded in one
+        go and told apart by their last tokens.
+        """
+        cores = {w: w.rstrip(MARKS) for w in words}
+        letters = [w for w in set(cores.values()).difference(self.known) if w.isalpha()]
         ids = self._ids([" ".join(letters)])[0]
         ends = (np.flatnonzero(self.ends[ids]) + 1) * ids.itemsize
         if len(ends) == len(letters):
             data, starts = ids.tobytes(), [0, *ends.tolist()]
-            self.update(zip(letters, [data[a:b] for a, b in zip(starts, starts[1:])], strict=True))
-        rest = [w for w in words if w not in self]
-        self.update(zip(rest, [i.tobytes() for i in self._ids(rest)], strict=True))
+            self.known.update(zip(letters, [data[a:b] for a, b in zip(starts, starts[1:])], strict=True))
+        marks = {w: w[len(core) :] for w, core in cores.items() if w != core and core.isalpha() and core in self.known}
+        new = list(set(marks.values()).difference(self.known))
+        self.known.update(zip(new, [i.tobytes() for i in self._ids(new)], strict=True))
+        self.known.update({w: self.known[cores[w]] + self.known[end] for w, end in marks.items()})
+        rest = [w for w in words if w not in self.known]
+        self.known.update(zip(rest, [i.tobytes() for i in self._ids(rest)], strict=True))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self) > CACHED:
-            self.clear()
-        if new := set().union(*split).difference(self):
+        if len(self.known) > CACHED:
+            self.known.clear()
+        if new := set().union(*split).difference(self.known):
             self.learn(list(new))
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=2)
