@@ -175,7 +175,7 @@ def test_quote_gaps(spark):
     per_tick = spark.createDataFrame(rows, "exchange string, trading_pair string, tick timestamp, price double")
     got = {(r.exchange, r.quoted_ticks, r.longest_gap_seconds, r.longest_gap_start)
            for r in snapshots.quote_gaps(per_tick).collect()}
-    assert got == {("a", 4, 120, t + 2 * m), ("b", 2, 0, None)}
+    assert got == {("a", 4, 120, t + 2 * m), ("b", 2, 300, t + 2 * m)}
 
 
 def test_array_feed_item_that_is_not_an_object(spark):

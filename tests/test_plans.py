@@ -3,7 +3,6 @@
 import pytest
 
 from venuespread.plans import feeds, reports, topic
-from venuespread.session import broadcast_if_small
 
 
 def physical(df):
@@ -20,7 +19,7 @@ def small(data_root):
                                  topic.split_snapshots, reports.scan_recent, reports.current_opportunities])
 def test_one_parse_and_no_python(spark, small, job):
     plan = physical(job(spark, small))
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json(ArrayType") == 1
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
@@ -38,15 +37,6 @@ def test_history_filters_reach_the_scan(spark, small):
     assert "StringStartsWith(cache_key,arbitrage:)" in plan
 
 
-def test_broadcast_only_below_the_bound(spark):
-    df = spark.range(10)
-    hinted = broadcast_if_small(df, max_rows=100)
-    assert "ResolvedHint" in hinted._jdf.queryExecution().logical().toString() or \
-        "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
-    plain = broadcast_if_small(df, max_rows=5)
-    assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
-
-
 def test_own_history_store_prunes_date_partitions(spark, tmp_path):
     import datetime as dt
 

@@ -8,31 +8,28 @@ from pyspark.sql import types as T
 
 from . import times
 
-CORRUPT = "_corrupt_record"
-
 
 def lenient_from_json(text: Column, schema: T.StructType) -> Column:
-    """``from_json`` with an extra ``_corrupt_record`` field holding text that did not parse.
+    """The JSON values that ``text`` holds, as an array of structs; null if it is no JSON.
 
+    Reading the text inside brackets makes Spark read all of it, so that text
+    after a value counts.  A field of the wrong type is null and the others stay.
     Compute it once in a projection and pass the result to ``strict_fields``.
     """
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(text, with_corrupt, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
 
-def strict_fields(parsed: Column, schema: T.StructType) -> Column:
-    """The decoded struct of a ``lenient_from_json`` column, or null for bad text.
 
-    Spark keeps the fields it read before a syntax error; text that is not one
-    complete JSON object must instead decode to nothing at all.
-    """
-    fields = [parsed.getField(f.name).alias(f.name) for f in schema.fields]
-    return F.when(parsed.isNotNull() & parsed.getField(CORRUPT).isNull(), F.struct(*fields))
+def strict_fields(parsed: Column) -> Column:
+    """The decoded struct of a ``lenient_from_json`` column, or null unless the text is one JSON object."""
+    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
 
 
-def strict_from_json(text: Column, schema: T.StructType) -> Column:
-    """``strict_fields(lenient_from_json(...))`` in one expression, for cheap or one-off uses."""
-    return strict_fields(lenient_from_json(text, schema), schema)
+def array_from_json(text: Column, element: str) -> Column:
+    """The elements of text that is one JSON array and nothing else, or null."""
+    kind = f"array<{element}>"
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>")
+    start = F.struct(F.lit(0).alias("n"), F.lit(None).cast(kind).alias("v"))
+    return F.reduce(found, start, lambda a, x: F.struct((a.n + 1).alias("n"), x.alias("v")), lambda a: F.when(a.n == 1, a.v))
 
 
 OPPORTUNITY_PAYLOAD = T.StructType(
@@ -61,14 +58,6 @@ def opportunity_json(ts: Column) -> Column:
     )
 
 
-def decode_opportunity(payload: Column) -> Column:
-    """The record of an opportunity payload with ``timestamp`` parsed, or null."""
-    d = strict_from_json(payload, OPPORTUNITY_PAYLOAD)
-    ts = times.parse_event_time(d.getField("timestamp"))
-    fields = [ts.alias("timestamp")] + [d.getField(c).alias(c) for c in OPPORTUNITY_COLUMNS[1:]]
-    return F.when(d.isNotNull() & ts.isNotNull(), F.struct(*fields))
-
-
 def snapshot_json(ts: Column, pair: Column, prices: Column, max_diff: Column, max_diff_pct: Column) -> Column:
     """One snapshot message: naive ISO time, pair, venue-to-price object and spread."""
     return F.to_json(

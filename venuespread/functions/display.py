@@ -35,7 +35,7 @@ def hundredths(x: Column) -> Column:
         .when(even_fl, fl)
         .otherwise(fl + 1)
     )
-    return F.when(is_half, on_half).otherwise(F.rint(p)).cast("bigint")
+    return F.when(is_half, on_half).otherwise(F.rint(p)).try_cast("bigint")
 
 
 def _is_negative(x: Column) -> Column:
@@ -51,6 +51,10 @@ def two_decimals(x: Column) -> Column:
         F.lit("."),
         F.lpad(F.pmod(n, F.lit(100)).cast("string"), 2, "0"),
     )
+    # From 2**53 on every double is a whole number; from 2**63 on its shortest digits are shown.
+    whole = F.coalesce(F.abs(x).try_cast("bigint").cast("string"), F.abs(x).try_cast("decimal(38,0)").cast("string"))
+    body = F.when(F.isnan(x), "nan").when(F.abs(x) == float("inf"), "inf").when(
+        F.abs(x) < 2.0**53, body).otherwise(F.coalesce(F.concat(whole, F.lit(".00")), F.abs(x).cast("string")))
     return F.when(x.isNotNull(), F.concat(F.when(_is_negative(x), "-").otherwise(""), body))
 
 

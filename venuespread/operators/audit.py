@@ -75,7 +75,7 @@ def snapshot_spread(decoded: DataFrame) -> DataFrame:
 def _differs(stated: Column, computed: Column, rel: float) -> Column:
     tol = F.lit(rel) * F.greatest(F.abs(stated), F.abs(computed))
     return F.when(computed.isNull(), stated.isNotNull()).otherwise(
-        stated.isNull() | (F.abs(stated - computed) > tol)
+        stated.isNull() | (F.abs(stated - computed) > tol) | ((stated != computed) & (F.abs(stated) == float("inf")))
     )
 
 

@@ -8,7 +8,7 @@ exchange name wins on both sides, so buy and sell may be the same venue.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import codecs, times
@@ -18,16 +18,23 @@ from .. import schemas
 DEFAULT_THRESHOLD = 0.01
 
 
+def _mixed_prices(value: Column) -> Column:
+    """Prices of a message in which some are not numbers: those that read as none are null."""
+    texts = F.from_json(F.get_json_object(value, "$.prices"), "map<string,string>")
+    return F.transform_values(texts, lambda _, text: text.try_cast("double"))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Decode topic values with the fixed snapshot schema and parse the event time.
 
     A null value or text that is not one JSON object gives nulls in every field
-    (``is_object`` is false).  Null, NaN and infinite prices are kept as they are.
+    (``is_object`` is false).  A field or price of the wrong type is null and
+    leaves the others alone.  Null, NaN and infinite prices are kept as they are.
     """
     text = F.col("value").cast("string")
     parsed = messages.select("msg_offset", text.alias("value"),
                              codecs.lenient_from_json(text, schemas.SNAPSHOT_MESSAGE).alias("parsed"))
-    d = codecs.strict_fields(F.col("parsed"), schemas.SNAPSHOT_MESSAGE)
+    d = codecs.strict_fields(F.col("parsed"))
     fields = parsed.select("msg_offset", "value", d.alias("d"))
     d = F.col("d")
     decoded = F.struct(
@@ -36,7 +43,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         d.getField("timestamp").alias("timestamp"),
         times.parse_event_time(d.getField("timestamp")).alias("event_time"),
         d.getField("trading_pair").alias("trading_pair"),
-        d.getField("prices").alias("prices"),
+        F.coalesce(d.getField("prices"), F.when(d.isNotNull(), _mixed_prices(F.col("value")))).alias("prices"),
         d.getField("max_diff").alias("max_diff"),
         d.getField("max_diff_pct").alias("max_diff_pct"),
     )

@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 from ..functions import codecs, times
 from ..functions.pairs import ARRAY_FEED, MAP_FEED, SPOT_FEED, canonical_pair
 from ..functions.prices import price_from_text
-from ..session import broadcast_if_small
 
 BAD_SHAPE = "bad_shape"
 MISSING_FIELD = "missing_field"
@@ -43,11 +42,9 @@ def _array_items(body: F.Column) -> F.Column:
     # The body is read as an array of objects in one parse.  Only when that
     # fails (some element is not an object) is each element kept as raw JSON
     # text and read on its own, so one bad element does not void the array.
-    is_array = F.ltrim(body).startswith("[")
-    direct = F.from_json(body, "array<map<string,string>>")
-    elements = F.from_json(body, "array<string>")
-    objects = F.when(is_array, F.coalesce(
-        direct, F.transform(elements, lambda x: F.from_json(x, "map<string,string>"))))
+    objects = F.coalesce(
+        codecs.array_from_json(body, "map<string,string>"),
+        F.transform(codecs.array_from_json(body, "string"), lambda x: F.from_json(x, "map<string,string>")))
     return F.transform(
         objects,
         lambda m: F.struct(
@@ -59,9 +56,12 @@ def _array_items(body: F.Column) -> F.Column:
     )
 
 
-def _map_items(result: F.Column) -> F.Column:
+def _map_items(result: F.Column, body: F.Column) -> F.Column:
+    # Where an entry is not an object, the entries are read one by one.
+    texts = F.from_json(F.get_json_object(body, "$.result"), "map<string,string>")
+    one_by_one = F.transform_values(texts, lambda _, text: F.from_json(text, "struct<c:array<string>>"))
     return F.transform(
-        F.map_entries(result),
+        F.map_entries(F.coalesce(result, one_by_one)),
         lambda e: F.struct(
             e.getField("key").alias("symbol"),
             F.get(e.getField("value").getField("c"), 0).alias("price_text"),
@@ -98,16 +98,15 @@ def feed_entries(responses: DataFrame) -> DataFrame:
     ex = F.col("exchange")
     body = F.col("body")
     parsed = responses.where(ex.isin(ARRAY_FEED, SPOT_FEED, MAP_FEED)).select(
-        "seq", "ts", "exchange", F.col("symbol").alias("request_symbol"),
+        "seq", "ts", "exchange", F.col("symbol").alias("request_symbol"), F.when(ex == MAP_FEED, body).alias("body"),
         F.when(ex == ARRAY_FEED, _array_items(body)).alias("array_body"),
         F.when(ex == MAP_FEED, codecs.lenient_from_json(body, _MAP_BODY)).alias("map_body"),
         F.when(ex == SPOT_FEED, codecs.lenient_from_json(body, _SPOT_BODY)).alias("spot_body"),
     )
     items = (
         F.when(ex == ARRAY_FEED, F.col("array_body"))
-        .when(ex == MAP_FEED, _map_items(codecs.strict_fields(F.col("map_body"), _MAP_BODY).getField("result")))
-        .when(ex == SPOT_FEED, _spot_items(codecs.strict_fields(F.col("spot_body"), _SPOT_BODY).getField("data"),
-                                           F.col("request_symbol")))
+        .when(ex == MAP_FEED, _map_items(codecs.strict_fields(F.col("map_body")).getField("result"), body))
+        .when(ex == SPOT_FEED, _spot_items(codecs.strict_fields(F.col("spot_body")).getField("data"), F.col("request_symbol")))
     ).cast(f"array<{_ITEM}>")
     listed = parsed.select("seq", "ts", "exchange", "request_symbol", items.alias("items"))
     marker = F.array(F.struct(
@@ -200,7 +199,7 @@ def well_formed_arrays(responses: DataFrame) -> DataFrame:
     body = F.col("body")
     return (
         responses.where(F.col("exchange") == ARRAY_FEED)
-        .where(F.ltrim(body).startswith("[") & F.from_json(body, "array<string>").isNotNull())
+        .where(codecs.array_from_json(body, "string").isNotNull())
         .select("seq", "exchange")
         .dropDuplicates(["seq"])
     )
@@ -209,11 +208,11 @@ def well_formed_arrays(responses: DataFrame) -> DataFrame:
 def missing_symbols(responses: DataFrame, entries: DataFrame, feed_symbols: DataFrame) -> DataFrame:
     """For every well-formed array-feed response, the configured symbols it priced nowhere validly.
 
-    Each response is paired with the (small, broadcast) set of configured
+    Each response is paired with the (small) set of configured
     array-feed symbols by an equi-join on the venue, then valid items are
     removed with an anti join on (seq, symbol).
     """
-    wanted = broadcast_if_small(
+    wanted = (
         feed_symbols.where(F.col("exchange") == ARRAY_FEED).select("exchange", "symbol").distinct()
     )
     valid = valid_entries(entries).where(F.col("exchange") == ARRAY_FEED).select("seq", "symbol")
@@ -226,7 +225,7 @@ def missing_symbols(responses: DataFrame, entries: DataFrame, feed_symbols: Data
 
 def unsubscribed_symbols(array_prices: DataFrame, feed_symbols: DataFrame) -> DataFrame:
     """Array-feed symbols with valid prices that no configuration row subscribes to."""
-    wanted = broadcast_if_small(configured_symbols(feed_symbols, ARRAY_FEED))
+    wanted = configured_symbols(feed_symbols, ARRAY_FEED)
     return (
         array_prices.join(wanted, "symbol", "left_anti")
         .groupBy("symbol")
@@ -240,7 +239,7 @@ def unsubscribed_symbols(array_prices: DataFrame, feed_symbols: DataFrame) -> Da
 
 def canonical_pairs(entries: DataFrame, watch_pairs: DataFrame) -> DataFrame:
     """Every venue symbol seen with a valid price, its canonical pair and whether that pair is tracked."""
-    tracked = broadcast_if_small(
+    tracked = (
         watch_pairs.select("trading_pair").distinct().withColumn("tracked", F.lit(True))
     )
     seen = valid_entries(entries).where(F.col("symbol").isNotNull()).select("exchange", "symbol").distinct()
@@ -302,17 +301,17 @@ def normalise_quotes(entries: DataFrame, feed_symbols: DataFrame | None = None,
 
 
 def feed_lookups(feed_symbols: DataFrame, watch_pairs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three small lookup sides of quote normalisation, each broadcast after a size check.
+    """The three small lookup sides of quote normalisation; Spark broadcasts them by their size.
 
     (subscribed array-feed symbols, configured venues, watched pairs).  A
     stream prepares them once and reuses them for every micro-batch.
     """
-    subscribed = broadcast_if_small(
+    subscribed = (
         feed_symbols.where(F.col("exchange") == ARRAY_FEED).select("exchange", "symbol").distinct()
         .withColumn("subscribed", F.lit(True))
     )
-    venues = broadcast_if_small(feed_symbols.select("exchange").distinct())
-    watched = broadcast_if_small(watch_pairs.select("trading_pair").distinct())
+    venues = feed_symbols.select("exchange").distinct()
+    watched = watch_pairs.select("trading_pair").distinct()
     return subscribed, venues, watched
 
 

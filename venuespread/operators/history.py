@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import display, times
-from ..session import broadcast_if_small
 
 _VALUE_COLUMNS = ["buy_exchange", "sell_exchange", "buy_price", "sell_price", "volume_limit", "event_date"]
 
@@ -105,14 +104,14 @@ def latest_per_pair(view: DataFrame) -> DataFrame:
 
 
 def latest_per_pair_from_log(log: DataFrame) -> DataFrame:
-    """``latest_per_pair(latest_versions(log))`` without resolving the whole history.
+    """``latest_per_pair(latest_versions(log))`` in one aggregation.
 
-    Every version of a key shares the key's timestamp, so each pair's newest key
-    is found from a two-column aggregate (combined map-side, one row per pair),
-    and versions are resolved only for the rows of those keys.
+    Versions of a key share its timestamp, so the greatest row by time, then by
+    version, is the current version of the pair's newest key.
     """
-    newest = broadcast_if_small(log.groupBy("trading_pair").agg(F.max("timestamp").alias("timestamp")))
-    return latest_per_pair(latest_versions(log.join(newest, ["trading_pair", "timestamp"], "left_semi")))
+    row = F.struct("timestamp", "batch_id", "written_at", "profit_pct", *_VALUE_COLUMNS)
+    newest = log.groupBy("trading_pair").agg(F.max(row).alias("v")).select("trading_pair", "v.*")
+    return latest_per_pair(newest.select(*schemas.HISTORY_COLUMNS))
 
 
 def board_columns(df: DataFrame) -> list[Column]:

@@ -151,13 +151,17 @@ def quote_gaps(per_tick: DataFrame, interval_seconds: int = DEFAULT_INTERVAL_SEC
     quoted tick (bounded by the time span), not one per quote.  A gap is the
     time from one quoted tick to the next minus one interval; ``longest_gap_start``
     is the first carried tick of the longest gap (the earliest on a tie), null
-    when the series was quoted at every tick.
+    when the series was quoted at every tick.  After a series' last quote its
+    gap goes on to the last tick of any series.
     """
+    shared_root(per_tick.sparkSession)
+    per_tick = per_tick.checkpoint()
+    last_tick = per_tick.agg(F.max("tick")).scalar()
     w = Window.partitionBy("exchange", "trading_pair").orderBy("tick")
     step = interval_seconds * times.MICROS_PER_SECOND
     gaps = per_tick.select(
         "exchange", "trading_pair", "tick",
-        ((F.unix_micros(F.lead("tick").over(w)) - F.unix_micros("tick") - F.lit(step)) / F.lit(times.MICROS_PER_SECOND))
+        ((F.coalesce(F.unix_micros(F.lead("tick").over(w)), F.unix_micros(last_tick) + F.lit(step)) - F.unix_micros("tick") - F.lit(step)) / F.lit(times.MICROS_PER_SECOND))
         .cast("bigint").alias("gap_seconds"),
     )
     longest = F.max(F.struct(F.col("gap_seconds"), (-F.unix_micros("tick")).alias("neg_tick_us")))

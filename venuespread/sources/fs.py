@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _path(spark: SparkSession, path: str):
@@ -28,3 +29,8 @@ def delete_own_file(spark: SparkSession, path: str) -> bool:
     """Delete one file that the calling job itself wrote earlier in the same run."""
     p, fs = _path(spark, path)
     return bool(fs.delete(p, False))
+
+
+def read_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A table that a job may not have written a row of yet: then it is empty."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)

@@ -32,10 +32,7 @@ class RecentStore:
         parts = []
         if self.base_log is not None:
             parts.append(self.base_log.select(*schemas.RECENT_LOG.fieldNames()))
-        if fs.exists(self.spark, self.root):
-            parts.append(self.spark.read.parquet(self.root).select(*schemas.RECENT_LOG.fieldNames()))
-        if not parts:
-            return self.spark.createDataFrame([], schemas.RECENT_LOG)
+        parts.append(fs.read_written(self.spark, self.root, schemas.RECENT_LOG))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

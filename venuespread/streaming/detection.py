@@ -21,8 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..operators import detect
+from ..sources import fs
 from ..sources.history_store import HistoryStore
 from ..sources.recent_store import RecentStore
+from .triggers import with_trigger
 
 WATERMARK = "1 minute"
 
@@ -106,13 +108,7 @@ def start_detection(spark: SparkSession, messages: DataFrame, stores: DetectionS
               .outputMode("update")
               .foreachBatch(fan_out(spark, stores, threshold))
               .option("checkpointLocation", stores.checkpoint))
-    if trigger == "available_now":
-        writer = writer.trigger(availableNow=True)
-    elif trigger == "once":
-        writer = writer.trigger(once=True)
-    else:
-        writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+    return with_trigger(writer, trigger).start()
 
 
 def history_view(spark: SparkSession, stores: DetectionStores) -> DataFrame:
@@ -121,5 +117,4 @@ def history_view(spark: SparkSession, stores: DetectionStores) -> DataFrame:
 
 
 def batch_metrics(spark: SparkSession, stores: DetectionStores) -> DataFrame:
-    return spark.read.parquet(stores.metrics).select(
-        F.col("batch_id").cast("bigint").alias("batch_id"), "rows", "profitable_rows")
+    return fs.read_written(spark, stores.metrics, "batch_id bigint, rows bigint, profitable_rows bigint")

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import feeds
+from ..sources import fs
+from .triggers import with_trigger
 
 
 def start_quote_ingest(spark: SparkSession, responses: DataFrame, feed_symbols: DataFrame,
-                       watch_pairs: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
+                       watch_pairs: DataFrame, out_dir: str, checkpoint: str,
+                       trigger: str = "available_now") -> StreamingQuery:
     lookups = feeds.feed_lookups(feed_symbols, watch_pairs)
     out = out_dir.rstrip("/")
 
@@ -37,12 +40,12 @@ def start_quote_ingest(spark: SparkSession, responses: DataFrame, feed_symbols:
         finally:
             entries.unpersist()
 
-    return (responses.dropDuplicates(["seq"]).writeStream
-            .foreachBatch(write)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    writer = (responses.dropDuplicates(["seq"]).writeStream
+              .foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
+    return with_trigger(writer, trigger).start()
 
 
 def quotes_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/quotes").select(
-        "seq", "ts", "exchange", "trading_pair", "price")
+    return fs.read_written(spark, f"{out_dir.rstrip('/')}/quotes",
+                           "seq bigint, ts timestamp, exchange string, trading_pair string, price double")

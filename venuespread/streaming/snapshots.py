@@ -30,6 +30,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators import feeds, snapshots
+from ..sources import fs
+from .triggers import with_trigger
 
 FILLED_SCHEMA = "exchange string, trading_pair string, tick timestamp, price double"
 STATE_SCHEMA = "next_tick long, carry double, pending string"
@@ -117,7 +119,8 @@ def filled_prices_stream(quotes: DataFrame, interval_seconds: int = 60, lateness
 
 def start_snapshot_stream(spark: SparkSession, responses: DataFrame, feed_symbols: DataFrame,
                           watch_pairs: DataFrame, out_dir: str, checkpoint: str,
-                          interval_seconds: int = 60, lateness: str = "1 minute") -> StreamingQuery:
+                          interval_seconds: int = 60, lateness: str = "1 minute",
+                          trigger: str = "available_now") -> StreamingQuery:
     out = out_dir.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -133,11 +136,11 @@ def start_snapshot_stream(spark: SparkSession, responses: DataFrame, feed_symbol
             snaps.unpersist()
 
     filled = filled_prices_stream(quote_entries(responses, feed_symbols, watch_pairs), interval_seconds, lateness)
-    return (filled.writeStream.outputMode("append").foreachBatch(write)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    writer = filled.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, trigger).start()
 
 
 def snapshots_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/snapshots").select(
-        "timestamp", "trading_pair", "prices", "max_diff", "max_diff_pct")
+    return fs.read_written(spark, f"{out_dir.rstrip('/')}/snapshots",
+                           "timestamp timestamp, trading_pair string, prices map<string,double>, "
+                           "max_diff double, max_diff_pct double")
