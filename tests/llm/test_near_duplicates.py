@@ -72,3 +72,17 @@ def test_components(spark, tmp_path, seed):
             root[a] = root[b] = min(root[a], root[b])
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long"), str(tmp_path / "c")).collect()}
     assert got == {n: root[n] for a, b in edges if a != b for n in (a, b)}
+
+
+def test_copies_that_resemble_only_their_original(spark):
+    # Made-up texts: every copy has eight words of its own, so that two copies are less than 0.8 alike.
+    rng = random.Random(5)
+    original = [f"w{i}" for i in range(400)]
+    texts = [" ".join(original)]
+    for copy in range(200):
+        words = list(original)
+        for at in rng.sample(range(5, 395, 6), 8):
+            words[at] = f"c{copy}x{at}"
+        texts.append(" ".join(words))
+    rows = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r.class_id for r in rows} == {0}

@@ -96,14 +96,16 @@ def _sketches():
     return work
 
 
-def _similar(threshold: float):
+def _compared(threshold: float):
     def work(left, right):
-        out = []
+        similar, distance = [], []
         for a, b in zip(left, right, strict=True):
             a, b = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
             common = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(common >= threshold * (len(a) + len(b) - common))
-        return [out]
+            every = len(a) + len(b) - common
+            similar.append(common >= threshold * every)
+            distance.append(1 - common / every)
+        return [similar, distance]
 
     return work
 
@@ -119,8 +121,11 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", thre
     Texts with equal shingles go on as one.  In each bucket of a band all texts
     are compared with one of them.  Those that differ from it, as texts with
     a common passage do, are split by one more coordinate and compared anew, until
-    no bucket has two left.  Groups of any size thus take a few comparisons for
-    each text instead of all pairs.
+    no bucket has two left.  A text linked with the centre goes on with them if it may
+    resemble one: the Jaccard distance obeys the triangle inequality, so that the
+    distances from the centre tell.  The next centre is the text nearest to the last
+    one, as the original is to each of its copies.  Groups of any size thus take a few
+    comparisons for each text instead of all pairs.
     """
     spark, folder = df.sparkSession, fresh_folder(df.sparkSession, "near-duplicates")
     texts = df.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
@@ -131,24 +136,33 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", thre
         texts.select("id", F.explode("bands").alias("bucket")).join(first.select(F.col("first").alias("id")), "id", "left_semi")
     )
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members.join(crowded, "bucket").write.parquet(f"{folder}/left0")
+    members.join(crowded, "bucket").withColumn("distance", F.lit(0.0)).write.parquet(f"{folder}/left0")
     ids = spark.read.parquet(f"{folder}/left0").select("id").distinct()
     texts.select("id", "shingles").join(ids, "id", "left_semi").write.parquet(f"{folder}/sets")
     sets, step, found = spark.read.parquet(f"{folder}/sets"), 0, []
     while (left := spark.read.parquet(f"{folder}/left{step}")).take(1):
         # Buckets of even and odd numbers choose by two orders, so that a group rarely hangs on one text.
         order = F.xxhash64("id", F.pmod("bucket", F.lit(2)), F.lit(step))
-        centre = left.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), "id")).getField("id").alias("centre"))
-        rest = left.join(centre, "bucket").where("id != centre")
+        centre = left.groupBy("bucket").agg(F.min(F.struct("distance", order.alias("o"), "id")).getField("id").alias("centre"))
+        rest = left.drop("distance").join(centre, "bucket").where("id != centre")
         pairs = rest.select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b")).distinct()
         pairs = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-        add_columns(pairs, lambda: _similar(threshold), ["left", "right"], "similar boolean", ["a", "b"]).write.parquet(f"{folder}/pairs{step}")
+        add_columns(pairs, lambda: _compared(threshold), ["left", "right"], "similar boolean, distance double", ["a", "b"]).write.parquet(f"{folder}/pairs{step}")
         pairs = spark.read.parquet(f"{folder}/pairs{step}")
         found.append(pairs.where("similar").select("a", "b"))
         rest = rest.withColumns({"a": F.greatest("id", "centre"), "b": F.least("id", "centre")})
-        rest = rest.join(pairs.where("not similar"), ["a", "b"], "left_semi").select("bucket", "id")
+        rest = rest.join(pairs, ["a", "b"]).select("bucket", "id", "similar", "distance")
+        reach = rest.groupBy("bucket").agg(
+            F.min(F.when(~F.col("similar"), F.col("distance"))).alias("nearest"),
+            (F.max(F.when(F.col("similar"), F.col("distance"))) + (1 - threshold)).alias("farthest"),
+        )
+        rest = rest.join(reach.where("nearest is not null"), "bucket")
+        rest = rest.where(~F.col("similar") | (F.col("distance") + (1 - threshold) >= F.col("nearest")))
+        # A bucket that keeps linked texts is split every other time, so that these meet the others first.
         split = F.xxhash64("bucket", F.element_at("splits", step % SPLITS + 1))
-        rest = rest.join(texts.select("id", "splits"), "id").select(split.alias("bucket"), "id")
+        if step % 2 == 0:
+            split = F.when(F.col("farthest") >= F.col("nearest"), F.col("bucket")).otherwise(split)
+        rest = rest.join(texts.select("id", "splits"), "id").select(split.alias("bucket"), "id", "distance")
         crowded = rest.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
         step += 1
         rest.join(crowded, "bucket").write.parquet(f"{folder}/left{step}")
