@@ -120,3 +120,33 @@ def test_revision_and_late_drop(spark, tmp_path):
                    (5, 30): ("a", "b", 100.0)}
     counts = {r.batch_id: r.rows for r in detection.batch_metrics(spark, stores).collect()}
     assert counts == {0: 1, 1: 2, 2: 1, 3: 1}
+
+
+def test_late_quote_for_an_open_tick_counts(spark, tmp_path):
+    """The second batch puts the watermark at 00:05:32; the third brings quotes for the open 00:06 and a closed tick."""
+    from venuespread import schemas
+    from venuespread.sources import streams as sources
+    from venuespread.streaming import snapshots
+
+    def response(seq, minute, second, exchange, price):
+        ts = dt.datetime(2026, 3, 1, 0, minute, second)
+        if exchange == "binance":
+            return seq, ts, exchange, None, json.dumps([{"symbol": "BTCUSDT", "price": str(price)}])
+        return seq, ts, exchange, "BTC-USD", json.dumps({"data": {"amount": str(price)}})
+
+    batches = [
+        [response(1, 4, 0, "binance", 100), response(2, 4, 0, "coinbase", 101)],
+        [response(3, 6, 32, "binance", 102)],
+        [response(4, 5, 10, "coinbase", 105), response(5, 3, 10, "coinbase", 1), response(6, 9, 0, "binance", 103)],
+    ]
+    landing = str(tmp_path / "landing")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, RESP_DDL).coalesce(1).write.parquet(f"{landing}/chunk_{i:04d}")
+    stream = sources.file_stream(spark, schemas.FEED_RESPONSES, sources.landing_glob(landing), max_files_per_trigger=1)
+    symbols = spark.createDataFrame([("binance", "BTCUSDT"), ("coinbase", "BTC-USD")], "exchange string, symbol string")
+    pairs = spark.createDataFrame([("BTC/USDT",)], "trading_pair string")
+    out = str(tmp_path / "out")
+    snapshots.start_snapshot_stream(spark, stream, symbols, pairs, out, str(tmp_path / "checkpoint")).awaitTermination()
+    got = {r.timestamp.minute: r.prices for r in snapshots.snapshots_table(spark, out).collect()}
+    assert got == {5: {"binance": 100.0, "coinbase": 101.0}, 6: {"binance": 100.0, "coinbase": 105.0},
+                   7: {"binance": 102.0, "coinbase": 105.0}, 8: {"binance": 102.0, "coinbase": 105.0}}

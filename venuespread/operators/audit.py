@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.prices import is_finite
@@ -135,3 +135,43 @@ def spread_by_hour(decoded: DataFrame) -> DataFrame:
         F.avg("spread_pct").alias("avg_spread_pct"),
         F.max("spread_pct").alias("max_spread_pct"),
     )
+
+
+def venue_bias(decoded: DataFrame) -> DataFrame:
+    """Per pair and venue: how far its price sits from the mean of the message's other venues, in percent.
+
+    Messages with the same text count once; their decoded prices, not the texts, are shuffled for that.
+    """
+    messages = (
+        decoded.where(F.col("event_time").isNotNull() & F.col("trading_pair").isNotNull())
+        .select(F.sha2("value", 256).alias("text"), "trading_pair", F.map_entries("prices").alias("prices"))
+        .dropDuplicates(["text"])
+    )
+    usable = F.filter("prices", lambda e: is_finite(e.getField("value")) & (e.getField("value") > 0))
+    prices = messages.select("trading_pair", usable.alias("prices")).where(F.size("prices") > 1)
+    each = prices.select("trading_pair", "prices", F.posexplode("prices").alias("at", "own"))
+    others = F.filter("prices", lambda _, i: i != F.col("at"))
+    mean = F.aggregate(others, F.lit(0.0), lambda total, e: total + e.getField("value")) / (F.size("prices") - 1)
+    deviations = each.select("trading_pair", F.col("own.key").alias("exchange"), ((F.col("own.value") - mean) / mean * 100).alias("pct"))
+    return deviations.groupBy("trading_pair", "exchange").agg(
+        F.count("*").alias("snapshots"), F.avg("pct").alias("mean_deviation_pct"), F.stddev_samp("pct").alias("stddev_deviation_pct"))
+
+
+def message_lateness(decoded: DataFrame) -> DataFrame:
+    """How many messages arrive within each whole number of minutes, and how many that allowance would lose.
+
+    A message is as late as its event time lies behind the greatest one before it
+    (by ``broker_ts``, then ``msg_offset``).  The greatest time is carried from
+    second to second in a small table, so that no task orders more than one second's messages.
+    """
+    second = F.date_trunc("second", "broker_ts")
+    timed = decoded.where(F.col("event_time").isNotNull()).select("msg_offset", "broker_ts", "event_time", second.alias("second"))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    peaks = timed.groupBy("second").agg(F.max("event_time").alias("peak")).select(
+        "second", F.max("peak").over(earlier.orderBy("second")).alias("before"))
+    inside = F.max("event_time").over(earlier.partitionBy("second").orderBy("broker_ts", "msg_offset"))
+    late = F.unix_micros(F.greatest("before", inside)) - F.unix_micros("event_time")
+    minutes = F.ceil(F.greatest(F.coalesce(late, F.lit(0)), F.lit(0)).cast("decimal(20,0)") / 60_000_000).cast("bigint")
+    counts = timed.join(peaks, "second").select(minutes.alias("allowed_minutes")).groupBy("allowed_minutes").agg(F.count("*").alias("messages"))
+    more = F.sum("messages").over(earlier.orderBy(F.desc("allowed_minutes")))
+    return counts.select("allowed_minutes", "messages", F.coalesce(more, F.lit(0)).alias("lost_messages"))

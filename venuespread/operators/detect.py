@@ -24,18 +24,20 @@ def _mixed_prices(value: Column) -> Column:
     return F.transform_values(texts, lambda _, text: text.try_cast("double"))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decode topic values with the fixed snapshot schema and parse the event time.
 
     A null value or text that is not one JSON object gives nulls in every field
     (``is_object`` is false).  A field or price of the wrong type is null and
     leaves the others alone.  Null, NaN and infinite prices are kept as they are.
+    Other columns of the messages are passed on if ``keep`` names them.
     """
+    keep = keep or []
     text = F.col("value").cast("string")
-    parsed = messages.select("msg_offset", text.alias("value"),
+    parsed = messages.select("msg_offset", *keep, text.alias("value"),
                              codecs.lenient_from_json(text, schemas.SNAPSHOT_MESSAGE).alias("parsed"))
     d = codecs.strict_fields(F.col("parsed"))
-    fields = parsed.select("msg_offset", "value", d.alias("d"))
+    fields = parsed.select("msg_offset", *keep, "value", d.alias("d"))
     d = F.col("d")
     decoded = F.struct(
         F.col("value").isNull().alias("value_is_null"),
@@ -49,7 +51,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
     # A one-row generator ends the decoding: filters on decoded fields stay above
     # it instead of being pushed down and re-parsing the JSON for each use.
-    return fields.select("msg_offset", "value", F.inline_outer(F.array(decoded)))
+    return fields.select("msg_offset", *keep, "value", F.inline_outer(F.array(decoded)))
 
 
 def venue_prices_long(decoded: DataFrame) -> DataFrame:

@@ -16,15 +16,21 @@ from ..session import shared_root
 DEFAULT_INTERVAL_SECONDS = 60
 
 
+def _recency(quotes: DataFrame) -> Column:
+    """What orders quotes: time, response and, for entries not yet reduced to quotes, position in the body."""
+    return F.struct(*[c for c in ("ts", "seq", "pos") if c in quotes.columns])
+
+
 def last_price_per_tick(quotes: DataFrame, interval_seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
     """The last quote per (exchange, pair, tick), latest by ts then seq.
 
-    ``max_by`` combines map-side, so a hot pair is reduced before the shuffle.
+    Takes quotes or the tracked entries they are made of.  ``max_by`` combines
+    map-side, so a hot pair is reduced before the shuffle.
     """
     return (
         quotes.withColumn("tick", times.tick_of(F.col("ts"), interval_seconds))
         .groupBy("exchange", "trading_pair", "tick")
-        .agg(F.max_by(F.col("price"), F.struct("ts", "seq")).alias("price"))
+        .agg(F.max_by(F.col("price"), _recency(quotes)).alias("price"))
     )
 
 
@@ -32,7 +38,7 @@ def last_price_per_venue(quotes: DataFrame) -> DataFrame:
     """The latest price of every (exchange, pair) and when it was quoted."""
     return (
         quotes.groupBy("exchange", "trading_pair")
-        .agg(F.max_by(F.struct("price", "ts"), F.struct("ts", "seq")).alias("q"))
+        .agg(F.max_by(F.struct("price", "ts"), _recency(quotes)).alias("q"))
         .select("exchange", "trading_pair", F.col("q.price").alias("price"), F.col("q.ts").alias("quoted_at"))
     )
 
@@ -131,7 +137,7 @@ def stale_venue_prices(quotes: DataFrame, max_age_seconds: int = 600,
     # the global last tick is read from this small table, not from the quotes again.
     latest = (
         quotes.groupBy("exchange", "trading_pair")
-        .agg(F.max_by(F.col("ts"), F.struct("ts", "seq")).alias("quoted_at"),
+        .agg(F.max("ts").alias("quoted_at"),
              F.max(times.tick_of(F.col("ts"), interval_seconds)).alias("last_series_tick"))
         .checkpoint()
     )
@@ -175,3 +181,35 @@ def quote_gaps(per_tick: DataFrame, interval_seconds: int = DEFAULT_INTERVAL_SEC
                    F.timestamp_micros(-F.col("g.neg_tick_us") + F.lit(step))).alias("longest_gap_start"),
         )
     )
+
+
+def opportunity_episodes(opportunities: DataFrame, per_tick: DataFrame,
+                         interval_seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
+    """Longest runs of successive ticks at which a pair has an opportunity between the same two venues.
+
+    ``per_tick`` has a row for every venue, pair and tick with a fresh quote; a
+    tick of an episode is fresh if both venues have one.  The window per route
+    and pair holds one row per tick, however many quotes there are.
+    """
+    fresh = per_tick.groupBy("trading_pair", F.col("tick").alias("timestamp")).agg(F.collect_set("exchange").alias("quoted"))
+    both = F.array_contains("quoted", F.col("buy_exchange")) & F.array_contains("quoted", F.col("sell_exchange"))
+    route = Window.partitionBy("trading_pair", "buy_exchange", "sell_exchange").orderBy("timestamp")
+    # Ticks of one run stay level with their row numbers.
+    run = F.unix_micros("timestamp") - F.row_number().over(route).cast("bigint") * F.lit(interval_seconds * times.MICROS_PER_SECOND)
+    return (
+        opportunities.join(fresh, ["trading_pair", "timestamp"], "left").withColumn("run", run)
+        .groupBy("trading_pair", "buy_exchange", "sell_exchange", "run")
+        .agg(F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at"), F.count("*").alias("ticks"),
+             F.count_if(both).alias("fresh_ticks"), F.max("profit_pct").alias("max_profit_pct"))
+        .select("trading_pair", "started_at", "ended_at", "buy_exchange", "sell_exchange", "ticks", "fresh_ticks", "max_profit_pct")
+    )
+
+
+def price_bars(quotes: DataFrame, seconds: int = 3600) -> DataFrame:
+    """Open, high, low and close price and number of quotes per venue, pair and hour (or other period)."""
+    order = F.struct("ts", "seq")
+    return (
+        quotes.groupBy("exchange", "trading_pair", times.floor_time(F.col("ts"), seconds).alias("hour"))
+        .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+             F.max_by("price", order).alias("close"), F.count("*").alias("quotes"))
+    )

@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import feeds, snapshots
-from ..session import ensure_utc, fresh_folder
+from ..session import ensure_utc, fresh_folder, shared_root
 from ..sources.tables import read_table
 
 TICK_SECONDS = snapshots.DEFAULT_INTERVAL_SECONDS
@@ -25,6 +25,13 @@ def quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   read_table(spark, tables_dir, "watch_pairs"))
 
 
+def _tracked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries of tracked pairs: for last prices, which need no quote per response in between."""
+    return feeds.subscribed_entries(feeds.valid_entries(_entries(spark, tables_dir)[1]),
+                                    read_table(spark, tables_dir, "feed_symbols"),
+                                    read_table(spark, tables_dir, "watch_pairs"))
+
+
 def parse_ticker_array(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Array-feed responses to (seq, ts, symbol, price); no symbol filter or pair mapping."""
     return feeds.parse_ticker_array(_entries(spark, tables_dir)[1])
@@ -95,18 +102,18 @@ def ingest_feed_responses(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 def last_price_per_venue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest known price of every tracked pair at every venue."""
-    return snapshots.last_price_per_venue(quotes(spark, tables_dir))
+    return snapshots.last_price_per_venue(_tracked(spark, tables_dir))
 
 
 def last_price_per_tick(spark: SparkSession, tables_dir: str, tick_seconds: int = TICK_SECONDS) -> DataFrame:
     """The last price per venue, pair and tick: the input of carry-forward."""
-    return snapshots.last_price_per_tick(quotes(spark, tables_dir), tick_seconds).select(
+    return snapshots.last_price_per_tick(_tracked(spark, tables_dir), tick_seconds).select(
         "exchange", "trading_pair", "tick", "price")
 
 
 def prices_as_of(spark: SparkSession, tables_dir: str, tick_seconds: int = TICK_SECONDS) -> DataFrame:
     """Each venue's last known price of each pair at every tick, however old."""
-    per_tick = snapshots.last_price_per_tick(quotes(spark, tables_dir), tick_seconds)
+    per_tick = snapshots.last_price_per_tick(_tracked(spark, tables_dir), tick_seconds)
     return snapshots.prices_as_of(per_tick, tick_seconds)
 
 
@@ -145,7 +152,7 @@ def publish_snapshots(spark: SparkSession, tables_dir: str, tick_seconds: int =
 def stale_venue_prices(spark: SparkSession, tables_dir: str, max_age_seconds: int = 600,
                        tick_seconds: int = TICK_SECONDS) -> DataFrame:
     """Carried prices whose latest quote is older than ``max_age_seconds`` at the last tick."""
-    return snapshots.stale_venue_prices(quotes(spark, tables_dir), max_age_seconds, tick_seconds)
+    return snapshots.stale_venue_prices(_tracked(spark, tables_dir), max_age_seconds, tick_seconds)
 
 
 def responses_to_opportunities(spark: SparkSession, tables_dir: str, tick_seconds: int = TICK_SECONDS,
@@ -156,4 +163,18 @@ def responses_to_opportunities(spark: SparkSession, tables_dir: str, tick_second
 
 def venue_quote_gaps(spark: SparkSession, tables_dir: str, tick_seconds: int = TICK_SECONDS) -> DataFrame:
     """Per venue and pair: quoted ticks and the longest stretch carried forward without a fresh quote."""
-    return snapshots.quote_gaps(snapshots.last_price_per_tick(quotes(spark, tables_dir), tick_seconds), tick_seconds)
+    return snapshots.quote_gaps(snapshots.last_price_per_tick(_tracked(spark, tables_dir), tick_seconds), tick_seconds)
+
+
+def opportunity_episodes(spark: SparkSession, tables_dir: str, tick_seconds: int = TICK_SECONDS,
+                         threshold: float = 0.01) -> DataFrame:
+    """How long each price gap between two venues stays open, how large it gets and whether fresh prices back it."""
+    shared_root(spark)
+    per_tick = snapshots.last_price_per_tick(_tracked(spark, tables_dir), tick_seconds).checkpoint()
+    built = snapshots.with_spread(snapshots.assemble_snapshots(snapshots.prices_as_of(per_tick, tick_seconds)))
+    return snapshots.opportunity_episodes(snapshots.snapshot_opportunities(built, threshold), per_tick, tick_seconds)
+
+
+def venue_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly open, high, low and close price of every tracked pair at every venue."""
+    return snapshots.price_bars(quotes(spark, tables_dir))

@@ -105,3 +105,15 @@ def history_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pair_spread_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pair and hour: priced snapshot messages and the min, mean and max recomputed spread."""
     return audit.spread_by_hour(_decoded(spark, tables_dir))
+
+
+def venue_price_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair and venue, how far its price usually sits from the other venues' prices."""
+    return audit.venue_bias(_decoded(spark, tables_dir))
+
+
+def message_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late messages arrive, and how many each allowed lateness of the detection stream would lose."""
+    ensure_utc(spark)
+    messages = read_table(spark, tables_dir, "price_messages")
+    return audit.message_lateness(detect.decode_messages(messages, keep=["broker_ts"]))

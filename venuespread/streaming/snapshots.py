@@ -3,9 +3,10 @@
 Window functions cannot run on a stream, so carry-forward is a stateful
 operator: ``applyInPandasWithState`` keyed by (exchange, trading_pair) keeps
 the series' carried price, the last quote of every still-open tick and the next
-tick to emit.  A tick is closed once the event-time watermark (latest quote
-time minus the allowed lateness) reaches it; quotes for closed ticks are
-dropped.  Every series emits its price at every closed tick, changed or not:
+tick to emit.  A tick is closed once the latest quote time minus the allowed
+lateness reaches it; quotes for closed ticks are dropped.  Spark drops rows behind
+the watermark before the operator sees them, so the watermark stays one interval
+further back: every quote for an open tick then gets through.  Every series emits its price at every closed tick, changed or not:
 groups without new quotes are woken by an event-time timeout set just before
 their next tick, so all series of a pair emit a closed tick in the same
 micro-batch.  The ``foreachBatch`` sink then assembles the emitted prices into
@@ -56,7 +57,7 @@ def carry_forward(interval_seconds: int):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         exchange, pair = key
         wm_us = int(state.getCurrentWatermarkMs()) * 1000
-        last_closed = wm_us - wm_us % step if wm_us > 0 else None
+        last_closed = wm_us - wm_us % step + step if wm_us > 0 else None
         if state.exists:
             next_tick, carry, pending_text = state.get
             pending = {int(k): tuple(v) for k, v in json.loads(pending_text).items()}
@@ -97,7 +98,7 @@ def carry_forward(interval_seconds: int):
             state.remove()
         else:
             state.update((next_tick, carry, json.dumps({str(k): list(v) for k, v in pending.items()})))
-            state.setTimeoutTimestamp(wake // 1000 - 1)
+            state.setTimeoutTimestamp((wake - step) // 1000 - 1)
         if len(out_ticks):
             yield pd.DataFrame({
                 "exchange": exchange, "trading_pair": pair,
@@ -110,7 +111,7 @@ def carry_forward(interval_seconds: int):
 
 def filled_prices_stream(quotes: DataFrame, interval_seconds: int = 60, lateness: str = "1 minute") -> DataFrame:
     return (
-        quotes.withWatermark("ts", lateness)
+        quotes.withWatermark("ts", f"{lateness} {interval_seconds} seconds")
         .groupBy("exchange", "trading_pair")
         .applyInPandasWithState(carry_forward(interval_seconds), FILLED_SCHEMA, STATE_SCHEMA,
                                 "append", GroupStateTimeout.EventTimeTimeout)
