@@ -22,6 +22,7 @@ from venuespread.session import fresh_folder
 SHINGLE = 5  # words
 THRESHOLD = 0.8
 BANDS, ROWS = 25, 6  # texts of similarity 0.8 share a band with a probability of 0.9995
+MEETINGS = 3  # rounds in which texts linked with a centre stay to meet the others
 SPLITS = 10  # further coordinates, by which crowded buckets are split
 
 
@@ -124,7 +125,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", thre
     no bucket has two left.  A text linked with the centre goes on with them if it may
     resemble one: the Jaccard distance obeys the triangle inequality, so that the
     distances from the centre tell.  The next centre is the text nearest to the last
-    one, as the original is to each of its copies.  Groups of any size thus take a few
+    one, as the original is to each of its copies.  This holds for the first ``MEETINGS``
+    rounds; later ones leave linked texts out, as crowded groups would else lose one text a round.  Groups of any size thus take a few
     comparisons for each text instead of all pairs.
     """
     spark, folder = df.sparkSession, fresh_folder(df.sparkSession, "near-duplicates")
@@ -157,10 +159,11 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", thre
             (F.max(F.when(F.col("similar"), F.col("distance"))) + (1 - threshold)).alias("farthest"),
         )
         rest = rest.join(reach.where("nearest is not null"), "bucket")
-        rest = rest.where(~F.col("similar") | (F.col("distance") + (1 - threshold) >= F.col("nearest")))
+        stays = F.col("distance") + (1 - threshold) >= F.col("nearest") if step < MEETINGS else F.lit(False)
+        rest = rest.where(~F.col("similar") | stays)
         # A bucket that keeps linked texts is split every other time, so that these meet the others first.
         split = F.xxhash64("bucket", F.element_at("splits", step % SPLITS + 1))
-        if step % 2 == 0:
+        if step < MEETINGS and step % 2 == 0:
             split = F.when(F.col("farthest") >= F.col("nearest"), F.col("bucket")).otherwise(split)
         rest = rest.join(texts.select("id", "splits"), "id").select(split.alias("bucket"), "id", "distance")
         crowded = rest.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
