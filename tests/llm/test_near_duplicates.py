@@ -86,3 +86,26 @@ def test_copies_that_resemble_only_their_original(spark):
         texts.append(" ".join(words))
     rows = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
     assert {r.class_id for r in rows} == {0}
+
+
+def own_words(*name, n):
+    return [f"{'x'.join(map(str, name))}w{i}" for i in range(n)]
+
+
+def test_similar_pairs_among_texts_with_a_common_passage(spark):
+    # Made-up texts: one passage fills most of each, and two by two they share a few words more, which makes them similar.
+    passage = own_words("p", n=450)
+    texts = [" ".join(passage + own_words("pair", i // 2, n=8) + own_words("own", i, n=52)) for i in range(1000)]
+    rows = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: i - i % 2 for i in range(1000)}
+
+
+def test_chains_of_texts_with_a_common_passage(spark):
+    # Made-up texts: each is similar to the one before and the one after it alone, and all share a passage.
+    passage = own_words("p", n=450)
+    texts = [
+        " ".join(own_words("link", chain, i, n=10) + passage + own_words("own", chain, i, n=40) + own_words("link", chain, i + 1, n=10))
+        for chain in range(30) for i in range(12)
+    ]
+    rows = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: i - i % 12 for i in range(360)}

@@ -22,8 +22,8 @@ from venuespread.session import fresh_folder
 SHINGLE = 5  # words
 THRESHOLD = 0.8
 BANDS, ROWS = 25, 6  # texts of similarity 0.8 share a band with a probability of 0.9995
-MEETINGS = 3  # rounds in which texts linked with a centre stay to meet the others
-SPLITS = 10  # further coordinates, by which crowded buckets are split
+CENTRES = 64  # texts of a list that all others are compared with at a time
+SAMPLE, COMMON = 4000, 200_000  # texts that common shingles are counted in, and how many of these are told apart
 
 
 def shingles(texts: list[str | None]) -> list[np.ndarray]:
@@ -38,7 +38,7 @@ def shingles(texts: list[str | None]) -> list[np.ndarray]:
     return out
 
 
-def signatures(sets: list[np.ndarray], weights: list[np.ndarray] | None = None, size: int = BANDS * ROWS + SPLITS) -> np.ndarray:
+def signatures(sets: list[np.ndarray], weights: list[np.ndarray] | None = None, size: int = BANDS * ROWS) -> np.ndarray:
     """A row of ``size`` dart heights for each set; the rows of empty sets are infinite.
 
     ``weights`` are positive numbers, 1 by default.
@@ -77,7 +77,7 @@ def signatures(sets: list[np.ndarray], weights: list[np.ndarray] | None = None,
 
 def bands(rows: np.ndarray) -> np.ndarray:
     """A hash of each band of each signature, different for different bands."""
-    parts = rows[:, : BANDS * ROWS].copy().view(np.uint64).reshape(len(rows), BANDS, ROWS)
+    parts = rows.view(np.uint64).reshape(len(rows), BANDS, ROWS)
     out = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), parts.shape[:2])
     for i in range(ROWS):
         out = scramble(out + parts[:, :, i])
@@ -90,9 +90,8 @@ def _sketches():
         short = [np.unique((s >> np.uint64(32)).astype(np.uint32)) for s in sets]
         # Texts with equal sets have equal sums of their elements.
         same = [int(np.bitwise_xor.reduce(scramble(s ^ np.uint64(len(s)))).view(np.int64)) if len(s) else None for s in sets]
-        rows = signatures(sets)
-        found = [b if len(s) else [] for b, s in zip(bands(rows).tolist(), sets, strict=True)]
-        return same, found, rows[:, -SPLITS:].copy().view(np.int64).tolist(), [s.tobytes() for s in short]
+        found = [b if len(s) else [] for b, s in zip(bands(signatures(sets)).tolist(), sets, strict=True)]
+        return same, found, [s.tobytes() for s in short]
 
     return work
 
@@ -111,6 +110,95 @@ def _compared(threshold: float):
     return work
 
 
+def _elements():
+    return lambda sets: [[np.frombuffer(s, np.int32) for s in sets]]
+
+
+def rarest(sets: list[np.ndarray], common: np.ndarray, counts: np.ndarray, threshold: float) -> tuple[list[np.ndarray], list[int]]:
+    """The first shingles of each set, from rare to common, and how many of them count if the other set is larger.
+
+    ``common`` are sorted shingles with their ``counts``; all others are rare.
+    The first shingle that two similar sets share has all their common ones
+    behind it, so that it cannot stand late in either, and still earlier in the smaller set.
+    """
+    first, early = [], []
+    for s in sets:
+        at = np.minimum(np.searchsorted(common, s), max(0, len(common) - 1))
+        often = np.where(common[at] == s, counts[at], 0) if len(common) else np.zeros(len(s), np.int64)
+        ranked = s[np.lexsort((s, often))]
+        first.append(ranked[: len(s) - int(np.ceil(threshold * len(s) - 1e-6)) + 1])
+        early.append(len(s) - int(np.ceil(2 * threshold / (1 + threshold) * len(s) - 1e-6)) + 1)
+    return first, early
+
+
+def _rarest(common: np.ndarray, counts: np.ndarray, threshold: float):
+    def work(sets):
+        sets = [np.frombuffer(s, np.int32) for s in sets]
+        return [*rarest(sets, common, counts, threshold), [len(s) for s in sets]]
+
+    return work
+
+
+class _Links:
+    """Compares pairs of texts, and keeps the groups that the similar ones make."""
+
+    def __init__(self, sets: DataFrame, folder: str, threshold: float):
+        self.sets, self.folder, self.threshold = sets, folder, threshold
+        self.links, self.compared, self.grouped = [], 0, 0
+
+    def compare(self, pairs: DataFrame) -> DataFrame:
+        """Compare the texts ``a`` and ``b`` of distinct pairs: ``similar``, and their Jaccard ``distance``."""
+        path, self.compared, threshold = f"{self.folder}/pairs{self.compared}", self.compared + 1, self.threshold
+        pairs = pairs.join(self.sets.toDF("a", "left"), "a").join(self.sets.toDF("b", "right"), "b")
+        add_columns(pairs, lambda: _compared(threshold), ["left", "right"], "similar boolean, distance double", ["a", "b"]).write.parquet(path)
+        pairs = pairs.sparkSession.read.parquet(path)
+        self.links.append(pairs.where("similar").select("a", "b"))
+        return pairs
+
+    def groups(self) -> DataFrame:
+        """``id`` and ``class``, the smallest id of its group, of each linked text."""
+        links = self.links[0]
+        for more in self.links[1:]:
+            links = links.union(more)
+        path, self.grouped = f"{self.folder}/groups{self.grouped}", self.grouped + 1
+        found = components(links, path).toDF("id", "class")
+        self.links = [found.toDF("a", "b")]
+        return found
+
+
+def _undecided(lists: DataFrame, groups: DataFrame, by: str) -> DataFrame:
+    """The rows of ``lists`` whose list, named by the column ``by``, holds texts of several groups, with their ``class``."""
+    lists = lists.drop("class").join(groups, "id", "left").withColumn("class", F.coalesce("class", "id"))
+    several = lists.groupBy(by).agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select(by)
+    return lists.join(several, by)
+
+
+def _common_first(texts: DataFrame, folder: str, threshold: float) -> DataFrame:
+    """Lists of texts that share one of their rarest shingles: ``list``, ``id``, ``class``, ``size``, ``early``.
+
+    ``texts`` has ``id``, ``class``, ``shingles``.  Lists of one group are left
+    out, and of lists with the same texts there is one.
+    """
+    spark, n = texts.sparkSession, texts.select("id").count()
+    sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1_000_000 * SAMPLE / max(1, n))
+    counts = add_columns(sample, _elements, ["shingles"], "elements array<int>", []).select(F.explode("elements").alias("element"))
+    counts = counts.groupBy("element").count().where("count > 1").orderBy(F.desc("count"), "element").limit(COMMON).toArrow()
+    common, count = (counts.column(c).to_numpy() for c in ("element", "count"))
+    order = np.argsort(common)
+    common, count = common[order], count[order]
+    first = add_columns(texts, lambda: _rarest(common, count, threshold), ["shingles"], "first array<int>, early int, size int", ["id", "class"])
+    first.select("id", "class", "size", "early", F.posexplode("first").alias("at", "list")).select(
+        "list", "id", "class", "size", (F.col("at") < F.col("early")).alias("early")
+    ).write.parquet(f"{folder}/first")
+    first = spark.read.parquet(f"{folder}/first")
+    lists = first.groupBy("list").agg(
+        F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"), F.max("early").alias("any"),
+        F.sum(F.xxhash64("id", "early").cast("decimal(20,0)")).alias("texts"),
+    )
+    lists = lists.where("low < high and any").groupBy("n", "texts").agg(F.min("list").alias("list")).select("list")
+    return first.join(lists, "list")
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """Group texts whose sets of five-word shingles have a Jaccard similarity of ``threshold`` or more.
 
@@ -120,18 +208,16 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", thre
     are 64-bit numbers; rows with a null key are left out, as nothing can refer to them.
 
     Texts with equal shingles go on as one.  In each bucket of a band all texts
-    are compared with one of them.  Those that differ from it, as texts with
-    a common passage do, are split by one more coordinate and compared anew, until
-    no bucket has two left.  A text linked with the centre goes on with them if it may
-    resemble one: the Jaccard distance obeys the triangle inequality, so that the
-    distances from the centre tell.  The next centre is the text nearest to the last
-    one, as the original is to each of its copies.  This holds for the first ``MEETINGS``
-    rounds; later ones leave linked texts out, as crowded groups would else lose one text a round.  Groups of any size thus take a few
-    comparisons for each text instead of all pairs.
+    are compared with one of them, then with the text nearest to it, as the
+    original is to each of its copies.  This joins most groups with a few
+    comparisons for each text.  Where a bucket still holds several groups, as
+    with texts that have a common passage, any two of its texts may be similar:
+    they are compared if they share one of their rarest shingles and no group yet.
+    No pair that met in a bucket is given up without a comparison or this proof.
     """
     spark, folder = df.sparkSession, fresh_folder(df.sparkSession, "near-duplicates")
     texts = df.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    add_columns(texts, _sketches, ["text"], "same bigint, bands array<bigint>, splits array<bigint>, shingles binary", ["id"]).write.parquet(f"{folder}/texts")
+    add_columns(texts, _sketches, ["text"], "same bigint, bands array<bigint>, shingles binary", ["id"]).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     first = texts.where("same is not null").groupBy("same").agg(F.min("id").alias("first"))
     members = (
@@ -141,39 +227,39 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", thre
     members.join(crowded, "bucket").withColumn("distance", F.lit(0.0)).write.parquet(f"{folder}/left0")
     ids = spark.read.parquet(f"{folder}/left0").select("id").distinct()
     texts.select("id", "shingles").join(ids, "id", "left_semi").write.parquet(f"{folder}/sets")
-    sets, step, found = spark.read.parquet(f"{folder}/sets"), 0, []
-    while (left := spark.read.parquet(f"{folder}/left{step}")).take(1):
+    sets = spark.read.parquet(f"{folder}/sets")
+    links = _Links(sets, folder, threshold)
+    for step in range(2):
+        left = spark.read.parquet(f"{folder}/left{step}")
         # Buckets of even and odd numbers choose by two orders, so that a group rarely hangs on one text.
         order = F.xxhash64("id", F.pmod("bucket", F.lit(2)), F.lit(step))
         centre = left.groupBy("bucket").agg(F.min(F.struct("distance", order.alias("o"), "id")).getField("id").alias("centre"))
         rest = left.drop("distance").join(centre, "bucket").where("id != centre")
-        pairs = rest.select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b")).distinct()
-        pairs = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-        add_columns(pairs, lambda: _compared(threshold), ["left", "right"], "similar boolean, distance double", ["a", "b"]).write.parquet(f"{folder}/pairs{step}")
-        pairs = spark.read.parquet(f"{folder}/pairs{step}")
-        found.append(pairs.where("similar").select("a", "b"))
-        rest = rest.withColumns({"a": F.greatest("id", "centre"), "b": F.least("id", "centre")})
-        rest = rest.join(pairs, ["a", "b"]).select("bucket", "id", "similar", "distance")
-        reach = rest.groupBy("bucket").agg(
-            F.min(F.when(~F.col("similar"), F.col("distance"))).alias("nearest"),
-            (F.max(F.when(F.col("similar"), F.col("distance"))) + (1 - threshold)).alias("farthest"),
-        )
-        rest = rest.join(reach.where("nearest is not null"), "bucket")
-        stays = F.col("distance") + (1 - threshold) >= F.col("nearest") if step < MEETINGS else F.lit(False)
-        rest = rest.where(~F.col("similar") | stays)
-        # A bucket that keeps linked texts is split every other time, so that these meet the others first.
-        split = F.xxhash64("bucket", F.element_at("splits", step % SPLITS + 1))
-        if step < MEETINGS and step % 2 == 0:
-            split = F.when(F.col("farthest") >= F.col("nearest"), F.col("bucket")).otherwise(split)
-        rest = rest.join(texts.select("id", "splits"), "id").select(split.alias("bucket"), "id", "distance")
-        crowded = rest.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-        step += 1
-        rest.join(crowded, "bucket").write.parquet(f"{folder}/left{step}")
-    links = texts.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    for pairs in found:
-        links = links.union(pairs)
-    groups = components(links, folder).withColumnRenamed("node", "first")
-    classes = first.join(groups, "first", "left").select("same", F.coalesce("component", "first").alias("class"))
+        rest = rest.select("bucket", "id", F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b"))
+        rest = rest.join(links.compare(rest.select("a", "b").distinct()), ["a", "b"])
+        mixed = rest.groupBy("bucket").agg(F.min("similar").alias("all")).where("not all").select("bucket")
+        rest.join(mixed, "bucket").select("bucket", "id", "distance").write.parquet(f"{folder}/left{step + 1}")
+    groups = links.groups()
+    left = _undecided(spark.read.parquet(f"{folder}/left2"), groups, "bucket").select("id", "class").distinct()
+    left.write.parquet(f"{folder}/undecided")
+    left = spark.read.parquet(f"{folder}/undecided").join(sets, "id")
+    _common_first(left, folder, threshold).write.parquet(f"{folder}/lists0")
+    step = 0
+    while (lists := spark.read.parquet(f"{folder}/lists{step}")).take(1):
+        # Some texts of each list, or all of a short one, meet all others and leave.
+        sizes = lists.groupBy("list").agg(F.count("*").alias("n"))
+        chosen = F.pmod(F.xxhash64("id", F.lit(step)), F.lit(1_000_000)) < F.lit(1_000_000 * CENTRES) / F.col("n")
+        lists.join(sizes, "list").withColumn("centre", chosen).drop("n").write.parquet(f"{folder}/chosen{step}")
+        lists = spark.read.parquet(f"{folder}/chosen{step}")
+        a, b = lists.where("centre").alias("a"), lists.alias("b")
+        smaller = F.expr("if(struct(a.size, a.id) < struct(b.size, b.id), a.early, b.early)")
+        near = F.expr("least(a.size, b.size)") >= threshold * F.expr("greatest(a.size, b.size)") - 1e-6
+        pairs = a.join(b, F.expr("a.list = b.list and a.class != b.class") & smaller & near)
+        links.compare(pairs.select(F.expr("greatest(a.id, b.id) a"), F.expr("least(a.id, b.id) b")).distinct())
+        step, lists = step + 1, lists.where("not centre").drop("centre")
+        groups = links.groups()
+        _undecided(lists, groups, "list").write.parquet(f"{folder}/lists{step}")
+    classes = first.join(groups.toDF("first", "class"), "first", "left").select("same", F.coalesce("class", "first").alias("class"))
     return texts.select("id", "same").join(classes, "same", "left").select(
         F.col("id").alias(key), F.coalesce("class", "id").alias("class_id")
     )
