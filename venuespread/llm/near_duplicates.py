@@ -255,9 +255,9 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", thre
         smaller = F.expr("if(struct(a.size, a.id) < struct(b.size, b.id), a.early, b.early)")
         near = F.expr("least(a.size, b.size)") >= threshold * F.expr("greatest(a.size, b.size)") - 1e-6
         pairs = a.join(b, F.expr("a.list = b.list and a.class != b.class") & smaller & near)
-        links.compare(pairs.select(F.expr("greatest(a.id, b.id) a"), F.expr("least(a.id, b.id) b")).distinct())
+        pairs = links.compare(pairs.select(F.expr("greatest(a.id, b.id) a"), F.expr("least(a.id, b.id) b")).distinct())
         step, lists = step + 1, lists.where("not centre").drop("centre")
-        groups = links.groups()
+        groups = links.groups() if pairs.where("similar").take(1) else groups
         _undecided(lists, groups, "list").write.parquet(f"{folder}/lists{step}")
     classes = first.join(groups.toDF("first", "class"), "first", "left").select("same", F.coalesce("class", "first").alias("class"))
     return texts.select("id", "same").join(classes, "same", "left").select(
