@@ -26,9 +26,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove documents in no language: null texts and texts without a letter."""
+    """Remove documents in no language: null texts and texts without a letter, whether or not any language is known."""
     found = languages.identify(docs.withColumn("row", F.struct(*docs.columns)), languages.trained_on(docs), keep=["row"])
-    return found.where("lang_pred != 'und'").select("row.*")
+    return found.where(F.col("row.text").rlike(r"\p{L}")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

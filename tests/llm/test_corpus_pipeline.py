@@ -31,3 +31,10 @@ def test_odd_rows(spark, tmp_path):
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, str(tmp_path)).count() == 0
+
+
+def test_documents_without_a_stated_language_stay(spark, tmp_path):
+    rows = [(1, "two words", None), (2, "zwei Worte", None), (3, "12 !?", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in kept) == [1, 2]
