@@ -32,16 +32,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    first = near_duplicates.near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each near-duplicate group, that with the smallest id; rows without an id come last."""
+    path = f"{fresh_folder(spark, 'rows')}/rows"
+    # Ids may be null or repeated, so that rows get keys of their own; written once, these stay the same.
+    docs.withColumn("row_", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates.near_duplicates(rows, key="row_").join(rows.select("row_", "doc_id"), "row_")
+    first = groups.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_")).getField("row_").alias("row_"))
+    return rows.join(first, "row_", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources meet their target shares of words."""
-    copies = mixing.mix(docs).where("copies > 0").select("doc_id", "copies").distinct()
-    columns = [F.col(c) for c in docs.columns]
-    return docs.join(copies, "doc_id").select(*columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy_")).drop("copy_")
+    # The text stands in for a missing id; a repeated id may have another fate in each source.
+    docs, columns = docs.withColumn("key_", F.coalesce("doc_id", F.xxhash64("text"))), docs.columns
+    copies = mixing.mix(docs, key="key_").where("copies > 0").select("key_", F.col("source").alias("of_"), "copies").distinct()
+    mixed = docs.join(copies, (docs["key_"] == copies["key_"]) & docs["source"].eqNullSafe(copies["of_"]))
+    return mixed.select(*columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy_")).drop("copy_")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,3 +38,13 @@ def test_documents_without_a_stated_language_stay(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()
     assert sorted(r.doc_id for r in kept) == [1, 2]
+
+
+def test_null_and_repeated_ids(spark, tmp_path):
+    rows = [(None, "a text without an id", "a"), (None, "another one", "a"), (5, "the same text", "a"), (5, "the same text", "a"), (5, "something else", "b"), (None, "the same text", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    expected = {(None, "a text without an id"), (None, "another one"), (5, "the same text"), (5, "something else")}
+    assert kept.count() == 4 and {(r.doc_id, r.text) for r in kept.collect()} == expected
+    alone = spark.createDataFrame([(None, "a text without an id", None)], docs.schema)
+    assert corpus_pipeline.mix_sources(spark, alone, str(tmp_path)).count() == 1
