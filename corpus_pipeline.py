@@ -26,9 +26,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove documents in no language: null texts and texts without a letter, whether or not any language is known."""
+    """Remove documents in no language, null texts and texts without a letter, and fill in languages that are not stated."""
     found = languages.identify(docs.withColumn("row", F.struct(*docs.columns)), languages.trained_on(docs), keep=["row"])
-    return found.where(F.col("row.text").rlike(r"\p{L}")).select("row.*")
+    # Without any stated language there is nothing to learn from, and all predictions are "und".
+    lang = F.coalesce("row.lang", F.nullif("lang_pred", F.lit("und"))).alias("lang")
+    return found.where(F.col("row.text").rlike(r"\p{L}")).select(*[lang if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -48,3 +48,9 @@ def test_null_and_repeated_ids(spark, tmp_path):
     assert kept.count() == 4 and {(r.doc_id, r.text) for r in kept.collect()} == expected
     alone = spark.createDataFrame([(None, "a text without an id", None)], docs.schema)
     assert corpus_pipeline.mix_sources(spark, alone, str(tmp_path)).count() == 1
+
+
+def test_languages_are_filled_in(spark, tmp_path):
+    rows = [(i, "two words", "en" if i else None) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()} == {"en"}
