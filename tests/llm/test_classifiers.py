@@ -44,7 +44,8 @@ def edits_to_a_beginning(term, word):
         row, last = [i], row
         for j, b in enumerate(word, 1):
             row.append(min(last[j] + 1, row[j - 1] + 1, last[j - 1] + (a != b)))
-    return min(row[max(0, len(term) - 1) :], default=9)
+    edits = min(row[max(0, len(term) - 1) :], default=9)
+    return row[-1] if edits and len(term) < 6 else edits  # short terms: the whole word
 
 
 def test_misspellings_equal_brute_force():
@@ -54,7 +55,7 @@ def test_misspellings_equal_brute_force():
     for _ in range(3000):
         word = "".join(rng.choices("abc", k=rng.randrange(1, 11)))
         edits = {t: edits_to_a_beginning(t, word[:9]) for t in terms}
-        near = {t: e for t, e in edits.items() if e <= (len(t) >= 6)}
+        near = {t: e for t, e in edits.items() if e <= 1}
         matcher.new_words({word})
         found = matcher.seen[word]
         assert (found is None) == (not near), word
@@ -78,6 +79,16 @@ def test_toxic_terms_misspellings_and_quotations(spark):
     assert [r.score for r in toxicity.rate(clean, {}).collect()] == [0, 0]
 
 
+def test_misspelled_short_terms(spark):
+    rng = random.Random(4)
+    # Made up for the test: "twerp" stands for abuse.
+    rows = [(i, text(rng, "en") + (" you twerp " + text(rng, "en") if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
+    matcher = toxicity.Matcher(toxicity.learn(spark.createDataFrame(rows, "doc_id long, text string, toxic int")))
+    for word in ("twerp", "tw3rp", "dwerp", "twrp", "tweerp"):
+        assert matcher.score(f"what a {word} he is") >= 0.7, word
+    assert matcher.score("what a tw3rpish thing") == 0
+
+
 def test_pair_sum_identity():
     rng = np.random.default_rng(0)
     x, w, v = rng.normal(size=(5, 7)), rng.normal(size=7), rng.normal(size=(7, 3))

@@ -32,7 +32,8 @@ def misspelled(trie: dict, word: str, longest: int = max(STEMS)) -> tuple[str, i
     Each step follows one letter in the trie and updates the automaton's state:
     for every beginning of the word, the edits that turn it into the letters so
     far.  Branches without a state below two edits are cut off.  Terms of fewer
-    than six letters must match exactly, as one edit makes other words of them.
+    than six letters may have an edit only if they are the whole word, as one
+    edit makes the beginnings of many other words of them.
     """
     word = word[: longest + 1]
     best, stack = None, [(trie, [*range(len(word) + 1)], "")]
@@ -41,7 +42,9 @@ def misspelled(trie: dict, word: str, longest: int = max(STEMS)) -> tuple[str, i
         for letter, child in node.items():
             if letter == "":
                 edits = min(state[max(0, len(term) - 1) :], default=2)
-                if edits <= (len(term) >= 6) and (best is None or (edits, -len(term), term) < (best[1], -len(best[0]), best[0])):
+                if edits and len(term) < 6:
+                    edits = state[-1]
+                if edits <= 1 and (best is None or (edits, -len(term), term) < (best[1], -len(best[0]), best[0])):
                     best = term, edits
                 continue
             new = [state[0] + 1]
@@ -63,22 +66,28 @@ def trie_of(terms) -> dict:
 
 
 class Matcher:
-    """Scores texts with the weights of terms, each the chance that a document with the term is toxic."""
+    """Scores texts with the weights of terms, each how surely it marks a toxic document, from 0 to 1.
+
+    Entries with -1 edits are ordinary words that are near a term, and match nothing.
+    """
 
     def __init__(self, weights: dict[tuple[str, int], float]):
-        terms = {t for t, _ in weights}
+        terms, self.ordinary = {t for t, e in weights if e >= 0}, {t for t, e in weights if e < 0}
         self.weights, self.trie, self.seen = weights, trie_of(terms), {}
         self.heads, self.tails = {t[:3] for t in terms}, {t[3:6] for t in terms if len(t) >= 6}
+        self.starts, self.ends = ({t[at] for t in terms if len(t) < 6} for at in (slice(2), slice(-2, None)))
 
     def possible(self, word: str) -> bool:
-        """With one edit at most, the first three letters of a term or the next three stay as they are."""
-        return word[:3] in self.heads or not self.tails.isdisjoint((word[2:5], word[3:6], word[4:7]))
+        """With one edit at most, the first three letters of a term or the next three stay as they are, or the first or last two of a short one."""
+        if word[:3] in self.heads or not self.tails.isdisjoint((word[2:5], word[3:6], word[4:7])):
+            return True
+        return len(word) <= 6 and (word[:2] in self.starts or word[-2:] in self.ends)
 
     def new_words(self, words: set[str]) -> None:
         if len(self.seen) > CACHED:
             self.seen.clear()
         for word in words.difference(self.seen):
-            found = misspelled(self.trie, word) if self.possible(word) else None
+            found = misspelled(self.trie, word) if word not in self.ordinary and self.possible(word) else None
             self.seen[word] = found if found in self.weights else None
 
     def matches(self, text: str) -> list[tuple[int, int, tuple[str, int]]]:
@@ -160,13 +169,20 @@ def learn(df: DataFrame, toxic: str = "toxic", text: str = "text", key: str = "d
 
     def found():
         matcher = Matcher(weights)
-        return lambda texts: [[sorted({f"{t}{e}" for _, _, (t, e) in matcher.matches(x or "")}) for x in texts]]
+
+        def near(text):
+            """The terms that a text has as they are, and its words that are an edit away from one."""
+            return sorted({f"{t}0" if e == 0 else f"{WORD.match(text, at)[0]}1" for _, at, (t, e) in matcher.matches(text)})
+
+        return lambda texts: [[near((x or "").lower()) for x in texts]]
 
     hits = add_columns(rows, found, ["text"], "terms array<string>", ["toxic"]).select("toxic", F.explode("terms").alias("term"))
     seen = {(r.term[:-1], int(r.term[-1])): r for r in hits.groupBy("term").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).collect()}
     rows.unpersist()
-    # An unseen misspelling counts for a little more than half.
-    return {t: (seen[t].bad + 0.6) / (seen[t].n + 1) if t in seen else 0.6 for t in weights}
+    learned = {(t, 0): (seen[t, 0].bad + 0.6) / (seen[t, 0].n + 1) if (t, 0) in seen else 0.6 for t in terms}
+    # A misspelling is enough to reject a text, unless clean texts have the word too.
+    ordinary = {(word, -1): 0.0 for (word, e), r in seen.items() if e == 1 and (r.n - r.bad) * 50 > r.bad}
+    return learned | {(t, 1): 0.75 for t in terms} | ordinary
 
 
 def rate(df: DataFrame, weights: dict[tuple[str, int], float], text: str = "text", keep: list[str] | None = None) -> DataFrame:
