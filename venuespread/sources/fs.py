@@ -31,6 +31,12 @@ def delete_own_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.delete(p, False))
 
 
+def delete_own_folder(spark: SparkSession, path: str) -> bool:
+    """Delete a folder, with all in it, that the calling job itself made in the same run."""
+    p, fs = _path(spark, path)
+    return bool(fs.delete(p, True))
+
+
 def read_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """A table that a job may not have written a row of yet: then it is empty."""
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
