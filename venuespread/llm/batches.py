@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 ROWS = 256  # rows handled at a time, so that a worker holds few texts at once
+BYTES = 1 << 21  # of text and binary values handled at a time; a single longer one is handled alone
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,6 +24,20 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def slices(batch: pa.RecordBatch, rows: int = ROWS, size: int = BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch with up to ``rows`` rows and ``size`` bytes in text and binary columns; a larger row is alone."""
+    ends = np.zeros(batch.num_rows, np.int64)
+    for column in batch.columns:
+        if pa.types.is_string(column.type) or pa.types.is_large_string(column.type) or pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):
+            ends += pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    ends, start = np.cumsum(ends), 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        end = min(start + rows, max(start + 1, int(np.searchsorted(ends, before + size, "right"))))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def add_columns(
     df: DataFrame,
     make: Callable[[], Callable[..., list]],
@@ -45,8 +62,7 @@ def add_columns(
         types = [to_arrow_type(f.dataType) for f in new.fields]
         work = make()
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS):
-                part = batch.slice(start, ROWS)
+            for part in slices(batch):
                 values = work(*(part.column(c).to_pylist() for c in inputs))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(c) for c in kept] + [pa.array(v, t) for v, t in zip(values, types, strict=True)],
