@@ -7,8 +7,9 @@ So only runs at these positions, less than a third of all, are hashed and dealt
 out to find those that occur twice.  From there the match is extended: whole
 windows around such anchors are compared, and all but the first of each go.
 
-What a task can tell by itself, it doesn't send: of equal runs in a few hundred
-texts one meets those of other tasks, however often a passage occurs.
+Of texts that are the same as a whole, only the first takes part in this.  What
+a task can tell by itself, it doesn't send: of equal runs in a few hundred texts
+one meets those of other tasks, however often a passage occurs.
 """
 
 from __future__ import annotations
@@ -140,8 +141,8 @@ def _windows(length: int):
     """Windows that hold an anchor known to occur twice.
 
     ``n`` is 1, or for windows that repeat one before them in the same few texts
-    the number of such windows in a row, and these are ``known``.  ``version``
-    tells apart texts that share an id.
+    the number of such windows in a row, and these are ``known``.  ``place`` is
+    the first word, after 32 bits that tell apart texts with the same id.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +163,7 @@ def _windows(length: int):
                 near = sums[PERIOD:][: len(texts.words)] > sums[: len(texts.words)]
                 places = np.flatnonzero(near & texts.starts(length))
                 if len(places):
-                    found, check = runs(texts.words, length)[places], runs(texts.words, length, OTHER)[places] >> np.uint64(33)
+                    found, check = runs(texts.words, length)[places], runs(texts.words, length, OTHER)[places] >> np.uint64(49)
                     first = _first_of_equal(found)
                     known = (first != np.arange(len(found))) & (check == check[first])
                     goes_on = np.concatenate([[False], known[1:] & known[:-1] & (np.diff(places) == 1)])
@@ -170,16 +171,16 @@ def _windows(length: int):
                     n = np.diff(np.append(heads, len(found)))
                     own = np.array(keys, np.int64)[texts.text[places[heads]]]
                     columns = [
-                        np.where(known, _spread(found), found)[heads].view(np.int64), check[heads].astype(np.int32), own[:, 0], own[:, 1].astype(np.int32),
-                        texts.at[places[heads]].astype(np.int32), n.astype(np.int32), known[heads],
+                        np.where(known, _spread(found), found)[heads].view(np.int64), check[heads].astype(np.int16), own[:, 0],
+                        own[:, 1] << 32 | texts.at[places[heads]], n.astype(np.int32), known[heads],
                     ]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["hash", "check", "id", "version", "at", "n", "known"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["hash", "check", "id", "place", "n", "known"])
 
     return run
 
 
 def _version(text: bytes) -> int:
-    return zlib.crc32(text) >> 1
+    return zlib.crc32(text) >> 17
 
 
 def _kept(length: int, key: str, names: list[str]):
@@ -191,9 +192,12 @@ def _kept(length: int, key: str, names: list[str]):
                     text = (text or "").encode()
                     words, version = text.split(), _version(text) if repeats else 0  # bytes are split at ASCII white space only
                     keep = bytearray(b"\1") * len(words)
+                    if repeats is None and len(words) >= length:  # the whole text occurred before
+                        keep = bytearray(len(words))
                     for r in repeats or ():
-                        if r["version"] == version:
-                            keep[r["at"] : r["at"] + r["n"] + length - 1] = bytes(r["n"] + length - 1)
+                        if r["place"] >> 32 == version:
+                            at, n = r["place"] & 0xFFFFFFFF, r["n"] + length - 1
+                            keep[at : at + n] = bytes(n)
                     out.append((b" ".join(compress(words, keep)).decode(), len(words), keep.count(0)))
                 kept, sizes, removed = zip(*out, strict=True)
                 yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(kept), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64())], names=names)
@@ -215,14 +219,16 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     if length <= PERIOD:
         raise ValueError(f"length must be more than {PERIOD}")
     docs = df.select(F.coalesce(F.col(key).cast("long"), F.xxhash64(text)).alias("id"), F.col(key).alias("key"), F.col(text).alias("text"))
-    anchors = docs.select("id", "text").mapInArrow(_anchors(length), "hash bigint, id bigint, at int, n int")
+    firsts = docs.groupBy(F.sha2(F.coalesce("text", F.lit("")), 256)).agg(F.min("id").alias("id")).select("id")
+    anchors = docs.join(firsts, "id", "left_semi").mapInArrow(_anchors(length), "hash bigint, id bigint, at int, n int")
     twice = F.sum("n").over(Window.partitionBy("hash")) > 1
     places = anchors.withColumn("twice", twice).where("twice").groupBy("id").agg(F.collect_list("at").alias("places"))
-    schema = "hash bigint, check int, id bigint, version int, at int, n int, known boolean"
-    windows = docs.join(places, "id").mapInArrow(_windows(length), schema)
-    place = F.struct("id", "version", "at")
+    windows = docs.join(places, "id").mapInArrow(_windows(length), "hash bigint, check smallint, id bigint, place bigint, n int, known boolean")
+    place = F.struct("id", "place")
     later = F.col("known") | (place != F.min(place).over(Window.partitionBy("hash", "check")))
-    repeats = windows.withColumn("later", later).where("later").groupBy("id").agg(F.collect_list(F.struct("version", "at", "n")).alias("repeats"))
+    later = windows.withColumn("later", later).where("later").select("id", F.struct("place", "n").alias("repeat"))
+    # Texts that are not the first of their kind have no list of repeats.
+    repeats = later.unionByName(firsts, allowMissingColumns=True).groupBy("id").agg(F.collect_list("repeat").alias("repeats"))
     names = [key, "kept", "n_words", "n_removed"]
     kind = df.schema[key].dataType.simpleString()
     return docs.join(repeats, "id", "left").mapInArrow(_kept(length, key, names), f"`{key}` {kind}, kept string, n_words bigint, n_removed bigint")
