@@ -15,7 +15,7 @@ from . import as_time
 from ..functions import display
 from ..operators import history, recent
 from ..session import ensure_utc, fresh_folder
-from ..sources import history_store
+from ..sources import history_store, recent_store
 from ..sources.tables import read_table
 
 Now = str | _dt.datetime | None
@@ -43,6 +43,28 @@ def compact_history(spark: SparkSession, tables_dir: str, root: str | None = Non
     return history_store.read_compacted(spark, root)
 
 
+def maintain_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Housekeeping of a history store that starts as the stored log: one row per key stays in it.
+
+    Returns, for each date, the stored rows before and after, and how many were removed.
+    """
+    ensure_utc(spark)
+    store = history_store.HistoryStore(spark, root or fresh_folder(spark, "history"))
+    store.take_over(read_table(spark, tables_dir, "arb_history"))
+    return store.maintain()
+
+
+def purge_recent_set(spark: SparkSession, tables_dir: str, now: Now = None, root: str | None = None) -> DataFrame:
+    """Free the storage of expired and overwritten entries in a recent set that starts as the captured write log.
+
+    Returns the entries that remain, of every application that shares the set.
+    """
+    ensure_utc(spark)
+    store = recent_store.RecentStore(spark, root or fresh_folder(spark, "recent-set"))
+    store.write_entries(read_table(spark, tables_dir, "recent_cache"), 0)
+    return store.purge(as_time(now))
+
+
 def distinct_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every trading pair ever stored in history."""
     return read_table(spark, tables_dir, "arb_history").select("trading_pair").distinct()

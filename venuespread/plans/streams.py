@@ -13,7 +13,7 @@ from .. import schemas
 from ..session import ensure_utc, fresh_folder, prefer_rocksdb_state
 from ..sources import fs, streams
 from ..sources.tables import read_table
-from ..streaming import detection, ingest, snapshots, venues
+from ..streaming import detection, ingest, live, snapshots, venues
 
 
 def _detect(spark: SparkSession, tables_dir: str) -> detection.DetectionStores:
@@ -101,3 +101,21 @@ def stream_price_snapshots(spark: SparkSession, tables_dir: str, interval_second
                                     read_table(spark, tables_dir, "watch_pairs"),
                                     f"{root}/out", f"{root}/checkpoint", interval_seconds).awaitTermination()
     return snapshots.snapshots_table(spark, f"{root}/out")
+
+
+def run_live_detection(spark: SparkSession, tables_dir: str, interval_seconds: int = 60) -> DataFrame:
+    """The whole live system over the captured responses, stopped once it has caught up with them.
+
+    Returns the final history view.  To keep it running on new responses, start a
+    ``streaming.live.LiveDetection`` and wait instead.
+    """
+    ensure_utc(spark)
+    prefer_rocksdb_state(spark)
+    responses = streams.table_stream(spark, tables_dir, "feed_responses", schemas.FEED_RESPONSES)
+    system = live.LiveDetection(spark, responses, read_table(spark, tables_dir, "feed_symbols"), read_table(spark, tables_dir, "watch_pairs"),
+                                fresh_folder(spark, "live-detection"), interval_seconds)
+    try:
+        system.start().catch_up()
+    finally:
+        system.stop()
+    return system.history()

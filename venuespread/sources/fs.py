@@ -25,6 +25,18 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    p, fs = _path(spark, path)
+    fs.mkdirs(p)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a file or folder within one file system; the parent folder of ``target`` is made if need be."""
+    p, fs = _path(spark, target)
+    fs.mkdirs(p.getParent())
+    return bool(fs.rename(_path(spark, source)[0], p))
+
+
 def delete_own_file(spark: SparkSession, path: str) -> bool:
     """Delete one file that the calling job itself wrote earlier in the same run."""
     p, fs = _path(spark, path)

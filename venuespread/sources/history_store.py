@@ -1,21 +1,24 @@
 """The opportunity history on plain Parquet: an append log read through its keyed view.
 
-Each write is one batch, stored under ``event_date=.../batch_id=...`` with
-dynamic partition overwrite, so writing a batch again (a replayed micro-batch)
-replaces that batch's files instead of adding versions.  Readers resolve
-versions with ``operators.history.latest_versions``.  ``compact`` rewrites the
-view as one row per key into a new version folder; readers switch to a version
-only once its commit marker exists, so they never see a partial table.
+Each write is one batch of a ``PartedLog`` split by ``event_date``, and writing
+a batch again (a replayed micro-batch) replaces it.  Readers resolve versions
+with ``operators.history.latest_versions``.  ``maintain`` replaces the log by
+one row per key, in place, laid out by ranges of pair and time.  ``compact``
+writes a view as a table of its own instead, as a new version folder that
+readers switch to once its commit marker exists.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import detect, history
 from . import fs
+from .parted_log import PartedLog
 
 _COMMITTED = "_SUCCESS"
 
@@ -25,12 +28,8 @@ class HistoryStore:
 
     def __init__(self, spark: SparkSession, root: str, base_log: DataFrame | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.base_log = base_log
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/log"
+        self.stored = PartedLog(spark, root, "event_date", schemas.HISTORY_LOG)
 
     def write_batch(self, opps: DataFrame, batch_id: int, written_at: Column | None = None) -> None:
         """Append one batch of opportunities, replacing an earlier write of the same batch.
@@ -44,8 +43,25 @@ class HistoryStore:
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             (written_at if written_at is not None else F.col("timestamp")).alias("written_at"),
         )
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_date", "batch_id").parquet(self.log_path))
+        self.stored.append(rows, batch_id)
+
+    def take_over(self, log: DataFrame) -> None:
+        """Append a log kept elsewhere, with the batch ids and write times that its rows have."""
+        self.stored.append(log.withColumn("event_date", F.to_date("timestamp")), -1)
+
+    def maintain(self) -> DataFrame:
+        """Leave one row per key in the store: the version that ``view`` gives.
+
+        Dates without new batches are not read.  Within a date, files hold
+        consecutive ranges of (pair, time) in order, so that the statistics of
+        most files rule out any one pair.  Returns ``event_date``,
+        ``rows_before``, ``rows_after`` and ``rows_removed`` for each stored date.
+        """
+        order = ["event_date", "trading_pair", "timestamp"]
+        counts = self.stored.fold(lambda log: history.latest_versions(log).repartitionByRange(*order).sortWithinPartitions(*order))
+        self.stored.remove_superseded()
+        rows = [(dt.date.fromisoformat(part.split("=")[1]), before, after, before - after) for part, (before, after) in counts.items()]
+        return self.spark.createDataFrame(rows, "event_date date, rows_before bigint, rows_after bigint, rows_removed bigint")
 
     def log(self, since: Column | None = None) -> DataFrame:
         """Every stored version (base log first, then this store's batches).
@@ -60,13 +76,10 @@ class HistoryStore:
         if self.base_log is not None:
             base = self.base_log.select(*schemas.HISTORY_COLUMNS)
             parts.append(base if since is None else base.where(F.col("timestamp") > since))
-        if fs.exists(self.spark, self.log_path):
-            own = self.spark.read.schema(schemas.HISTORY_LOG).parquet(self.log_path).select(*schemas.HISTORY_COLUMNS)
-            if since is not None:
-                own = own.where((F.col("event_date") >= F.to_date(since)) & (F.col("timestamp") > since))
-            parts.append(own)
-        if not parts:
-            return self.spark.createDataFrame([], schemas.HISTORY_LOG)
+        own = self.stored.read()
+        if since is not None:
+            own = own.where((F.col("event_date") >= F.to_date(since)) & (F.col("timestamp") > since))
+        parts.append(own)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

@@ -8,10 +8,13 @@ file stream over a landing folder or a single table file, with optional
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from . import fs
 from .tables import table_path
 
 
@@ -85,3 +88,25 @@ def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
      .option("kafka.bootstrap.servers", servers)
      .option("topic", topic)
      .save())
+
+
+def publish_to_folder(messages: DataFrame, topic: str, batch_id: int) -> None:
+    """Add one batch of messages to a topic kept as a folder, all at once.
+
+    The files are written aside and moved in with a single rename, which HDFS
+    and local file systems do in one step.  A batch that is there already, as
+    when its publisher was stopped before it could note the batch as done, stays.
+    """
+    target = f"{topic.rstrip('/')}/batch_{batch_id:09d}"
+    if fs.exists(messages.sparkSession, target):
+        return
+    aside = f"{topic.rstrip('/')}-incoming/{uuid.uuid4().hex}"
+    messages.write.text(aside)
+    if not fs.rename(messages.sparkSession, aside, target):
+        raise OSError(f"can't publish {target}")
+
+
+def folder_topic_stream(spark: SparkSession, topic: str) -> DataFrame:
+    """The messages of a topic kept as a folder; their text tells all, so that offsets are null."""
+    messages = spark.readStream.text(f"{topic.rstrip('/')}/batch_*")
+    return messages.select(F.lit(None).cast("bigint").alias("msg_offset"), "value")

@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators import feeds, snapshots
-from ..sources import fs
+from ..sources import fs, streams
 from .triggers import with_trigger
 
 FILLED_SCHEMA = "exchange string, trading_pair string, tick timestamp, price double"
@@ -118,6 +118,11 @@ def filled_prices_stream(quotes: DataFrame, interval_seconds: int = 60, lateness
     )
 
 
+def topic_folder(out_dir: str) -> str:
+    """Where a snapshot stream with ``out_dir`` publishes its messages."""
+    return f"{out_dir.rstrip('/')}/topic"
+
+
 def start_snapshot_stream(spark: SparkSession, responses: DataFrame, feed_symbols: DataFrame,
                           watch_pairs: DataFrame, out_dir: str, checkpoint: str,
                           interval_seconds: int = 60, lateness: str = "1 minute",
@@ -131,8 +136,7 @@ def start_snapshot_stream(spark: SparkSession, responses: DataFrame, feed_symbol
             tagged = snaps.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(f"{out}/snapshots"))
-            (snapshots.snapshot_messages(snaps).write.mode("overwrite")
-             .text(f"{out}/topic/batch_id={batch_id}"))
+            streams.publish_to_folder(snapshots.snapshot_messages(snaps), topic_folder(out), batch_id)
         finally:
             snaps.unpersist()
 
