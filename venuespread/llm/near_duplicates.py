@@ -18,11 +18,12 @@ from venuespread.llm.batches import add_columns, table
 from venuespread.llm.components import components
 from venuespread.llm.words import scramble, word_hashes
 from venuespread.session import fresh_folder
+from venuespread.sources.fs import delete_own_folder
 
 SHINGLE = 5  # words
 THRESHOLD = 0.8
-BANDS, ROWS = 25, 6  # texts of similarity 0.8 share a band with a probability of 0.9995
-CENTRES = 64  # texts of a list that all others are compared with at a time
+BANDS, ROWS = 32, 8  # texts of similarity 0.8 share a band with a probability of 0.997, those of 0.5 with 0.12
+CENTRES, MORE = 64, 8  # texts of a list that all others are compared with at first, and how many times more in each later step
 SAMPLE, COMMON = 4000, 200_000  # texts that common shingles are counted in, and how many of these are told apart
 
 
@@ -84,14 +85,30 @@ def bands(rows: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
+def bits(rows: np.ndarray) -> np.ndarray:
+    """One bit for each coordinate, as whole numbers: equal coordinates have equal bits, and of all others half have."""
+    return np.packbits((scramble(rows.view(np.uint64)) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+
+
+def most_apart(threshold: float) -> int:
+    """Bits in which two texts of that similarity differ at most, but for one pair in some ten thousand."""
+    n, p = BANDS * ROWS, (1 - threshold) / 2
+    return int(n * p + 4 * np.sqrt(n * p * (1 - p)))
+
+
+def _apart(a: str, b: str) -> str:
+    return " + ".join(f"bit_count({a}[{i}] ^ {b}[{i}])" for i in range(BANDS * ROWS // 64))
+
+
 def _sketches():
     def work(texts):
         sets = shingles(texts)
         short = [np.unique((s >> np.uint64(32)).astype(np.uint32)) for s in sets]
         # Texts with equal sets have equal sums of their elements.
         same = [int(np.bitwise_xor.reduce(scramble(s ^ np.uint64(len(s)))).view(np.int64)) if len(s) else None for s in sets]
-        found = [b if len(s) else [] for b, s in zip(bands(signatures(sets)).tolist(), sets, strict=True)]
-        return same, found, [s.tobytes() for s in short]
+        rows = signatures(sets)
+        found = [b if len(s) else [] for b, s in zip(bands(rows).tolist(), sets, strict=True)]
+        return same, found, bits(rows).tolist(), [s.tobytes() for s in short]
 
     return work
 
@@ -143,14 +160,24 @@ class _Links:
     """Compares pairs of texts, and keeps the groups that the similar ones make."""
 
     def __init__(self, sets: DataFrame, folder: str, threshold: float):
-        self.sets, self.folder, self.threshold = sets, folder, threshold
+        self.folder, self.threshold = folder, threshold
+        # The sets are the bulk of the data at any size: they meet the pairs in a shuffle, once they are known to be needed.
+        self.sets, self.bits = sets.select("id", "shingles").hint("merge"), sets.select("id", "bits")
         self.links, self.compared, self.grouped = [], 0, 0
 
     def compare(self, pairs: DataFrame) -> DataFrame:
         """Compare the texts ``a`` and ``b`` of distinct pairs: ``similar``, and their Jaccard ``distance``."""
-        path, self.compared, threshold = f"{self.folder}/pairs{self.compared}", self.compared + 1, self.threshold
+        spark, path, self.compared, threshold = pairs.sparkSession, f"{self.folder}/pairs{self.compared}", self.compared + 1, self.threshold
+        pairs = pairs.join(self.bits.toDF("a", "x"), "a").join(self.bits.toDF("b", "y"), "b")
+        pairs.select("a", "b", F.expr(_apart("x", "y")).alias("apart")).write.parquet(f"{path}-apart")
+        pairs = spark.read.parquet(f"{path}-apart")
+        # Bits alone tell most unlike texts apart.
+        unlike = pairs.where(F.col("apart") > most_apart(threshold)).select("a", "b", F.lit(False).alias("similar"), (F.col("apart") * 2 / (BANDS * ROWS)).alias("distance"))
+        pairs = pairs.where(F.col("apart") <= most_apart(threshold)).select("a", "b")
         pairs = pairs.join(self.sets.toDF("a", "left"), "a").join(self.sets.toDF("b", "right"), "b")
-        add_columns(pairs, lambda: _compared(threshold), ["left", "right"], "similar boolean, distance double", ["a", "b"]).write.parquet(path)
+        pairs = add_columns(pairs, lambda: _compared(threshold), ["left", "right"], "similar boolean, distance double", ["a", "b"])
+        pairs.union(unlike).write.parquet(path)
+        delete_own_folder(spark, f"{path}-apart")
         pairs = pairs.sparkSession.read.parquet(path)
         self.links.append(pairs.where("similar").select("a", "b"))
         return pairs
@@ -174,9 +201,9 @@ def _undecided(lists: DataFrame, groups: DataFrame, by: str) -> DataFrame:
 
 
 def _common_first(texts: DataFrame, folder: str, threshold: float) -> DataFrame:
-    """Lists of texts that share one of their rarest shingles: ``list``, ``id``, ``class``, ``size``, ``early``.
+    """Lists of texts that share one of their rarest shingles: ``list``, ``id``, ``class``, ``bits``, ``size``, ``early``.
 
-    ``texts`` has ``id``, ``class``, ``shingles``.  Lists of one group are left
+    ``texts`` has ``id``, ``class``, ``bits``, ``shingles``.  Lists of one group are left
     out, and of lists with the same texts there is one.
     """
     spark, n = texts.sparkSession, texts.select("id").count()
@@ -186,9 +213,9 @@ def _common_first(texts: DataFrame, folder: str, threshold: float) -> DataFrame:
     common, count = (counts.column(c).to_numpy() for c in ("element", "count"))
     order = np.argsort(common)
     common, count = common[order], count[order]
-    first = add_columns(texts, lambda: _rarest(common, count, threshold), ["shingles"], "first array<int>, early int, size int", ["id", "class"])
-    first.select("id", "class", "size", "early", F.posexplode("first").alias("at", "list")).select(
-        "list", "id", "class", "size", (F.col("at") < F.col("early")).alias("early")
+    first = add_columns(texts, lambda: _rarest(common, count, threshold), ["shingles"], "first array<int>, early int, size int", ["id", "class", "bits"])
+    first.select("id", "class", "bits", "size", "early", F.posexplode("first").alias("at", "list")).select(
+        "list", "id", "class", "bits", "size", (F.col("at") < F.col("early")).alias("early")
     ).write.parquet(f"{folder}/first")
     first = spark.read.parquet(f"{folder}/first")
     lists = first.groupBy("list").agg(
@@ -213,11 +240,12 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", thre
     comparisons for each text.  Where a bucket still holds several groups, as
     with texts that have a common passage, any two of its texts may be similar:
     they are compared if they share one of their rarest shingles and no group yet.
-    No pair that met in a bucket is given up without a comparison or this proof.
+    No pair that met in a bucket is given up without a comparison or this proof;
+    pairs whose signatures differ far too much are not compared by shingles.
     """
     spark, folder = df.sparkSession, fresh_folder(df.sparkSession, "near-duplicates")
     texts = df.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    add_columns(texts, _sketches, ["text"], "same bigint, bands array<bigint>, shingles binary", ["id"]).write.parquet(f"{folder}/texts")
+    add_columns(texts, _sketches, ["text"], "same bigint, bands array<bigint>, bits array<bigint>, shingles binary", ["id"]).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     first = texts.where("same is not null").groupBy("same").agg(F.min("id").alias("first"))
     members = (
@@ -226,7 +254,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", thre
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members.join(crowded, "bucket").withColumn("distance", F.lit(0.0)).write.parquet(f"{folder}/left0")
     ids = spark.read.parquet(f"{folder}/left0").select("id").distinct()
-    texts.select("id", "shingles").join(ids, "id", "left_semi").write.parquet(f"{folder}/sets")
+    texts.select("id", "bits", "shingles").join(ids.hint("merge"), "id", "left_semi").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     links = _Links(sets, folder, threshold)
     for step in range(2):
@@ -248,13 +276,14 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", thre
     while (lists := spark.read.parquet(f"{folder}/lists{step}")).take(1):
         # Some texts of each list, or all of a short one, meet all others and leave.
         sizes = lists.groupBy("list").agg(F.count("*").alias("n"))
-        chosen = F.pmod(F.xxhash64("id", F.lit(step)), F.lit(1_000_000)) < F.lit(1_000_000 * CENTRES) / F.col("n")
+        chosen = F.pmod(F.xxhash64("id", F.lit(step)), F.lit(1_000_000)) < F.lit(1_000_000 * CENTRES * MORE**step) / F.col("n")
         lists.join(sizes, "list").withColumn("centre", chosen).drop("n").write.parquet(f"{folder}/chosen{step}")
         lists = spark.read.parquet(f"{folder}/chosen{step}")
         a, b = lists.where("centre").alias("a"), lists.alias("b")
         smaller = F.expr("if(struct(a.size, a.id) < struct(b.size, b.id), a.early, b.early)")
         near = F.expr("least(a.size, b.size)") >= threshold * F.expr("greatest(a.size, b.size)") - 1e-6
-        pairs = a.join(b, F.expr("a.list = b.list and a.class != b.class") & smaller & near)
+        alike = F.expr(_apart("a.bits", "b.bits")) <= most_apart(threshold)
+        pairs = a.join(b, F.expr("a.list = b.list and a.class != b.class") & smaller & near & alike)
         pairs = links.compare(pairs.select(F.expr("greatest(a.id, b.id) a"), F.expr("least(a.id, b.id) b")).distinct())
         step, lists = step + 1, lists.where("not centre").drop("centre")
         groups = links.groups() if pairs.where("similar").take(1) else groups
