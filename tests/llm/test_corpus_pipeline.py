@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from venuespread.llm.batches import table
@@ -54,3 +55,18 @@ def test_languages_are_filled_in(spark, tmp_path):
     rows = [(i, "two words", "en" if i else None) for i in range(12)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()} == {"en"}
+
+
+def test_any_column_names(spark, tmp_path):
+    names = ["row", "row_", "key_", "of_", "copy_", "text_hash", "Least_ID", "mix_key", "mix_source", "mix_copy", "class_id", "id", "copies", "first"]
+    rows = [(i, f"text {i // 2} of its own", "en", "ab"[i % 2], *[f"{i}{n}" for n in names]) for i in range(8)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    docs.select("doc_id").withColumns({"quality": F.lit(1), "toxic": F.lit(0)}).write.parquet(f"{tmp_path}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == ["doc_id", "text", "lang", "source", *names]
+        docs.write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+    found = docs.collect()
+    assert found and all(r[n] == f"{r.doc_id}{n}" for r in found for n in names)
+    assert {r.doc_id % 2 for r in found} == {0}

@@ -247,14 +247,13 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", thre
     texts = df.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     add_columns(texts, _sketches, ["text"], "same bigint, bands array<bigint>, bits array<bigint>, shingles binary", ["id"]).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
-    first = texts.where("same is not null").groupBy("same").agg(F.min("id").alias("first"))
-    members = (
-        texts.select("id", F.explode("bands").alias("bucket")).join(first.select(F.col("first").alias("id")), "id", "left_semi")
-    )
+    first = texts.where("same is not null").groupBy("same").agg(F.min(F.struct("id", "bands")).alias("text"))
+    members = first.select("text.id", F.explode("text.bands").alias("bucket"))
+    first = first.select("same", F.col("text.id").alias("first"))
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members.join(crowded, "bucket").withColumn("distance", F.lit(0.0)).write.parquet(f"{folder}/left0")
     ids = spark.read.parquet(f"{folder}/left0").select("id").distinct()
-    texts.select("id", "bits", "shingles").join(ids.hint("merge"), "id", "left_semi").write.parquet(f"{folder}/sets")
+    texts.select("id", "bits", "shingles").join(ids.hint("merge"), "id", "left_semi").dropDuplicates(["id"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     links = _Links(sets, folder, threshold)
     for step in range(2):
