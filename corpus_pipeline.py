@@ -18,39 +18,56 @@ from venuespread.session import fresh_folder
 TOXIC = 0.7  # scores from which a document goes
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, longer if the table has such a column already; capital letters make no difference to Spark."""
+    while name.lower() in [c.lower() for c in docs.columns]:
+        name += "_"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that the toxicity lexicon, learned from the labelled ones among them, rejects."""
     weights = toxicity.learned_from(docs, table(spark, sf_dir, "labels"))
-    scored = toxicity.rate(docs.withColumn("row", F.struct(*docs.columns)), weights, keep=["row"])
+    scored = toxicity.rate(docs.select(F.struct(*docs.columns).alias("row"), "text"), weights, keep=["row"])
     return scored.where(F.col("score") < TOXIC).select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents in no language, null texts and texts without a letter, and fill in languages that are not stated."""
-    found = languages.identify(docs.withColumn("row", F.struct(*docs.columns)), languages.trained_on(docs), keep=["row"])
+    found = languages.identify(docs.select(F.struct(*docs.columns).alias("row"), "text"), languages.trained_on(docs), keep=["row"])
     # Without any stated language there is nothing to learn from, and all predictions are "und".
     lang = F.coalesce("row.lang", F.nullif("lang_pred", F.lit("und"))).alias("lang")
     return found.where(F.col("row.text").rlike(r"\p{L}")).select(*[lang if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each near-duplicate group, that with the smallest id; rows without an id come last."""
-    path = f"{fresh_folder(spark, 'rows')}/rows"
-    # Ids may be null or repeated, so that rows get keys of their own; written once, these stay the same.
-    docs.withColumn("row_", F.monotonically_increasing_id()).write.parquet(path)
-    rows = spark.read.parquet(path)
-    groups = near_duplicates.near_duplicates(rows, key="row_").join(rows.select("row_", "doc_id"), "row_")
-    first = groups.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_")).getField("row_").alias("row_"))
-    return rows.join(first, "row_", "left_semi").select(docs.columns)
+    """Keep one row of each near-duplicate group, that with the smallest id; rows without an id come last.
+
+    Rows with the same text, or without one, are copies of each other.  Of rows
+    that are the same in id and text, any one may stay.
+    """
+    # Ids may be null or repeated; a hash of the text names what is to be compared.
+    key, least = unused(docs, "text_hash"), unused(docs, "least_id")
+    rows = docs.withColumn(key, F.xxhash64("text"))
+    classes = near_duplicates.near_duplicates(rows, key=key).distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", key)
+    ids = rows.groupBy(key).agg(F.min(order).alias("first")).join(classes, key)
+    first = ids.groupBy("class_id").agg(F.min("first").alias("first")).select(F.col("first")[key].alias(key), F.col("first.doc_id").alias(least))
+    return rows.join(first.hint("merge"), key).where(F.col("doc_id").eqNullSafe(F.col(least))).dropDuplicates([key]).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents so that the sources meet their target shares of words."""
+    """Repeat or drop documents so that the sources meet their target shares of words.
+
+    Rows that share an id and a source share their fate.
+    """
     # The text stands in for a missing id; a repeated id may have another fate in each source.
-    docs, columns = docs.withColumn("key_", F.coalesce("doc_id", F.xxhash64("text"))), docs.columns
-    copies = mixing.mix(docs, key="key_").where("copies > 0").select("key_", F.col("source").alias("of_"), "copies").distinct()
-    mixed = docs.join(copies, (docs["key_"] == copies["key_"]) & docs["source"].eqNullSafe(copies["of_"]))
-    return mixed.select(*columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy_")).drop("copy_")
+    key, of, copy = (unused(docs, n) for n in ("mix_key", "mix_source", "mix_copy"))
+    keyed = docs.withColumn(key, F.coalesce("doc_id", F.xxhash64("text")))
+    copies = mixing.mix(keyed, key=key).where("copies > 0").select(F.col(key).alias(f"{key}_of"), F.col("source").alias(of), F.col("copies").alias(copy)).distinct()
+    mixed = keyed.join(copies, (F.col(key) == F.col(f"{key}_of")) & F.col("source").eqNullSafe(F.col(of)))
+    repeated = mixed.withColumn(copy, F.explode(F.sequence(F.lit(1), copy)))
+    return repeated.select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
