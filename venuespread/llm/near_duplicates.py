@@ -24,6 +24,7 @@ SHINGLE = 5  # words
 THRESHOLD = 0.8
 BANDS, ROWS = 32, 8  # texts of similarity 0.8 share a band with a probability of 0.997, those of 0.5 with 0.12
 CENTRES, MORE = 64, 8  # texts of a list that all others are compared with at first, and how many times more in each later step
+FEW = 4_000_000  # ids that are sent to all tasks, some tens of megabytes; more of them are shuffled
 SAMPLE, COMMON = 4000, 200_000  # texts that common shingles are counted in, and how many of these are told apart
 
 
@@ -253,7 +254,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", thre
     crowded = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members.join(crowded, "bucket").withColumn("distance", F.lit(0.0)).write.parquet(f"{folder}/left0")
     ids = spark.read.parquet(f"{folder}/left0").select("id").distinct()
-    texts.select("id", "bits", "shingles").join(ids.hint("merge"), "id", "left_semi").dropDuplicates(["id"]).write.parquet(f"{folder}/sets")
+    texts.select("id", "bits", "shingles").join(F.broadcast(ids) if ids.count() <= FEW else ids.hint("merge"), "id", "left_semi").dropDuplicates(["id"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     links = _Links(sets, folder, threshold)
     for step in range(2):
@@ -288,9 +289,11 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", thre
         groups = links.groups() if pairs.where("similar").take(1) else groups
         _undecided(lists, groups, "list").write.parquet(f"{folder}/lists{step}")
     classes = first.join(groups.toDF("first", "class"), "first", "left").select("same", F.coalesce("class", "first").alias("class"))
-    return texts.select("id", "same").join(classes, "same", "left").select(
-        F.col("id").alias(key), F.coalesce("class", "id").alias("class_id")
-    )
+    found = texts.select("id", "same").join(classes, "same", "left").select(F.col("id").alias(key), F.coalesce("class", "id").alias("class_id"))
+    result = fresh_folder(spark, "near-duplicate-classes")
+    found.write.parquet(result)
+    delete_own_folder(spark, folder)
+    return spark.read.parquet(result)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
