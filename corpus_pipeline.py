@@ -46,14 +46,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows with the same text, or without one, are copies of each other.  Of rows
     that are the same in id and text, any one may stay.
     """
-    # Ids may be null or repeated; a hash of the text names what is to be compared.
-    key, least = unused(docs, "text_hash"), unused(docs, "least_id")
-    rows = docs.withColumn(key, F.xxhash64("text"))
+    # Ids may be null or repeated; hashes name the texts that are compared and the row that stays.
+    key, row = unused(docs, "text_hash"), unused(docs, "row_hash")
+    rows = docs.withColumns({key: F.xxhash64("text"), row: F.xxhash64("text", "doc_id")})
     classes = near_duplicates.near_duplicates(rows, key=key).distinct()
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", key)
-    ids = rows.groupBy(key).agg(F.min(order).alias("first")).join(classes, key)
-    first = ids.groupBy("class_id").agg(F.min("first").alias("first")).select(F.col("first")[key].alias(key), F.col("first.doc_id").alias(least))
-    return rows.join(first.hint("merge"), key).where(F.col("doc_id").eqNullSafe(F.col(least))).dropDuplicates([key]).select(docs.columns)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    first = rows.groupBy(key).agg(F.min(order).alias("first")).join(classes, key).groupBy("class_id").agg(F.min("first").alias("first"))
+    return rows.join(first.select(F.col("first")[row].alias(row)), row, "left_semi").dropDuplicates([row]).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Housekeeping of the history and the recent set, on rows built here."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -106,3 +107,20 @@ def test_purge_keeps_last_unexpired_writes_only(spark, tmp_path, tables_dir):
     store.write_entries(spark.createDataFrame([("edge2", "y", at(2), at(62))], schemas.RECENT_LOG), 1)
     assert sorted(r.payload or "" for r in store.purge(F.lit(at(10))).collect()) == ["", "y", "{"]
     assert store.purge(F.lit(at(9999))).count() == 0 == len(store.purge(F.lit(NOW)).collect())
+
+
+def test_pairs_with_colons_find_their_recent_entries(spark, tables_dir):
+    payload = json.dumps({"timestamp": "2026-03-02T23:30:00", "trading_pair": "A:B", "buy_exchange": "x", "sell_exchange": "y",
+                          "buy_price": 1.0, "sell_price": 2.0, "profit_pct": 55.0, "volume_limit": 0.0})
+    entry = ("arbitrage:A:B:2026-03-02 23:30:00", payload, NOW - dt.timedelta(minutes=5), NOW + dt.timedelta(minutes=5))
+    write_tables(spark, tables_dir, arb_history=([row(0, p, 1, 1) for p in ("A:B", "B", "C")], schemas.HISTORY_LOG), recent_cache=([entry], schemas.RECENT_LOG))
+    found = {r.trading_pair: (r.source, r.profit_pct) for r in reports.latest_with_fallback(spark, tables_dir, NOW).collect()}
+    assert found == {"A:B": ("recent", 55.0), "B": ("history", 1.0), "C": ("history", 1.0)}
+
+
+def test_counts_of_the_query_endpoints(spark, tables_dir):
+    recent_row = (0, "P", 1, 1, NOW - dt.timedelta(minutes=30))
+    write_tables(spark, tables_dir, arb_history=([row(*recent_row), row(0, "BTC/USDT", 1, 1, NOW - dt.timedelta(minutes=20)), row(0, "BTC/USDT", 1, 1)], schemas.HISTORY_LOG),
+                 recent_cache=([], schemas.RECENT_LOG))
+    counts = sorted(r["count"] for r in reports.api_result_counts(spark, tables_dir, NOW).collect())
+    assert counts == [0, 1, 2]  # no live entry, one row of the pair in the last hour, two exchanges in the last day

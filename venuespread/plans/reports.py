@@ -136,7 +136,7 @@ def latest_recent_per_pair(spark: SparkSession, tables_dir: str, now: Now = None
 
 def latest_with_fallback(spark: SparkSession, tables_dir: str, now: Now = None) -> DataFrame:
     """Every stored pair's newest live recent entry, else its newest history row."""
-    recent_latest = recent.latest_per_key_pair(_live(spark, tables_dir, now))
+    recent_latest = recent.latest_per_key_pair(_live(spark, tables_dir, now), any_match=True)
     history_latest = history.latest_per_pair_from_log(read_table(spark, tables_dir, "arb_history"))
     return recent.latest_with_fallback(recent_latest, history_latest)
 
