@@ -17,7 +17,7 @@ def test_price_text(spark):
     # Made-up price texts, valid and broken.
     texts = ["100", "0.5", "1e3", "-2.5", ".5", "5.", "oops", "NaN", "inf", "", "1,234.5", "-", "null", None, "1e999", "1.5\n"]
     got = one(spark, prices.price_from_text(F.col("t")), [(t,) for t in texts], "t string")
-    assert got == [100.0, 0.5, 1000.0, -2.5, 0.5, 5.0, None, None, None, None, None, None, None, None, None]
+    assert got == [100.0, 0.5, 1000.0, -2.5, 0.5, 5.0, None, None, None, None, None, None, None, None, None, None]
 
 
 def test_event_time(spark):
