@@ -1,7 +1,10 @@
 import base64
 import hashlib
+import time
 
-from venuespread.llm.warc import derivatives, plain_text
+import pytest
+
+from venuespread.llm.warc import derivatives, described, plain_text
 
 PAGE = """<!DOCTYPE html><html lang="en"><head><title>A &amp; B</title><style>p{}</style><script>var t="</p><b>";</script></head>
 <body><!-- <p>hidden</p> --><h1>Head</h1><p>One <b>b</b>old &lt;tag&gt;<br>two<p>1 < 2 é<a href="/x?a=1&amp;b=2">link</a><a href='http://[bad'>no</a></body>"""  # an invented page
@@ -34,3 +37,16 @@ def test_repeated_and_no_rows(spark):
     rows = derivatives(df).collect()
     assert len(rows) == 6 and len(set(rows)) == 4
     assert derivatives(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("piece", ["<a", "<a href=", "<title>", "<html ", "<p", '<a href="', "</title "])
+def test_broken_markup_takes_linear_time(piece):
+    page, began = piece * (1_000_000 // len(piece)), time.process_time()  # a deliberately broken page of a megabyte
+    described(page, "http://h/")
+    plain_text(page)
+    assert time.process_time() - began < 5
+
+
+def test_links_of_broken_tags():
+    fields = described("<title>never closed <a href=x <a href='y>z'>1</a> <a name=b>2</a> <a href=last", "http://h/").splitlines()
+    assert fields == ["outlink: http://h/x", "outlink: http://h/y>z", "outlink: http://h/last"]

@@ -64,6 +64,8 @@ class WordIds:
 
         self.known: dict[str, bytes] = {}
         self.library = Tokenizer.from_str(spec)
+        normalizer = self.library.normalizer
+        self.normal = normalizer.normalize_str if normalizer else str
         self.library.no_padding()
         self.library.no_truncation()
         tokens = self.library.get_vocab(True)
@@ -79,16 +81,18 @@ class WordIds:
 
         Letters and marks never share a token, so that marks at a word's end are
         added to the ids of its letters.  Words of letters alone are encoded in one
-        go and told apart by their last tokens.
+        go and told apart by their last tokens.  What counts are the letters that
+        the vocabulary sees: some become a letter and a mark in lower case.
         """
         cores = {w: w.rstrip(MARKS) for w in words}
-        letters = [w for w in set(cores.values()).difference(self.known) if w.isalpha()]
+        plain = {w for w in set(cores.values()) if w.isalpha() and (w.isascii() or self.normal(w).isalpha())}
+        letters = list(plain.difference(self.known))
         ids = self._ids([" ".join(letters)])[0]
         ends = (np.flatnonzero(self.ends[ids]) + 1) * ids.itemsize
         if len(ends) == len(letters):
             data, starts = ids.tobytes(), [0, *ends.tolist()]
             self.known.update(zip(letters, [data[a:b] for a, b in zip(starts, starts[1:])], strict=True))
-        marks = {w: w[len(core) :] for w, core in cores.items() if w != core and core.isalpha() and core in self.known}
+        marks = {w: w[len(core) :] for w, core in cores.items() if w != core and core in plain and core in self.known}
         new = list(set(marks.values()).difference(self.known))
         self.known.update(zip(new, [i.tobytes() for i in self._ids(new)], strict=True))
         self.known.update({w: self.known[cores[w]] + self.known[end] for w, end in marks.items()})

@@ -12,6 +12,7 @@ import hashlib
 import html
 import re
 import uuid
+from collections.abc import Iterator
 from urllib.parse import urljoin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,23 @@ from venuespread.llm.batches import add_columns, table
 UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
 BREAK = re.compile(r"</?(?:p|div|br|hr|li|[uod]l|d[td]|h[1-6]|t[rdh]|table|article|section|nav|aside|header|footer|main|blockquote|pre|form|option)\b[^>]*>", re.I)
 TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
-LANGUAGE = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
+TITLE, TITLE_END = re.compile(r"<title\b[^>]*>", re.I), re.compile(r"</title\s*>", re.I)
+LINK, HREF = re.compile(r"<a\b", re.I), re.compile(r"\bhref\s*=\s*", re.I)
+VALUE = re.compile(r"\"([^\"]*)\"|'([^']*)'|([^\s>\"']+)")
+HTML, LANGUAGE = re.compile(r"<html\b", re.I), re.compile(r"\blang\s*=\s*[\"']?([\w-]+)", re.I)
+
+
+def attributes(page: str, tag: re.Pattern, name: re.Pattern) -> Iterator[re.Match]:
+    """Where ``name`` matches inside tags that begin with ``tag``; no part of the page is read twice, however broken it is."""
+    at, end = 0, -1
+    while start := tag.search(page, at):
+        if start.end() > end:  # a tag goes on to the next bracket
+            end = page.find(">", start.end())
+            end = len(page) if end < 0 else end
+        found = name.search(page, start.end(), end)
+        if found:
+            yield found
+        at = found.end() if found else end
 
 
 def digest(data: str) -> str:
@@ -38,15 +53,21 @@ def record_id(*parts: object) -> str:
 
 def plain_text(page: str) -> str:
     """The visible text of a page, one line for each block; broken markup ends where its tag ends."""
-    text = html.unescape(TAG.sub("", BREAK.sub("\n", UNSEEN.sub(" ", page))))
+    page = UNSEEN.sub(" ", page)
+    closed = page.rfind(">") + 1  # behind it no tag ends
+    text = html.unescape(TAG.sub("", BREAK.sub("\n", page[:closed])) + page[closed:])
     return "\n".join(line for raw in text.splitlines() if (line := " ".join(raw.split())))
 
 
 def described(page: str, uri: str) -> str:
     """Title, stated language and links of a page, as ``application/warc-fields``."""
-    fields = [("title", html.unescape(m[1])) for m in [TITLE.search(page)] if m]
-    fields += [("language", m[1]) for m in [LANGUAGE.search(page)] if m]
-    for m in LINK.finditer(page):
+    title = TITLE.search(page, 0, page.rfind(">") + 1)
+    title_end = title and TITLE_END.search(page, title.end())
+    fields = [("title", html.unescape(page[title.end() : title_end.start()]))] if title_end else []
+    fields += [("language", m[1]) for m in [next(attributes(page, HTML, LANGUAGE), None)] if m]
+    for href in attributes(page, LINK, HREF):
+        if not (m := VALUE.match(page, href.end())):
+            continue
         link = html.unescape(m[1] or m[2] or m[3] or "")
         try:
             fields.append(("outlink", urljoin(uri, link)))
