@@ -14,6 +14,7 @@ from ..functions import codecs, times
 from ..session import shared_root
 
 DEFAULT_INTERVAL_SECONDS = 60
+TICKS_PER_PART = 1440  # ticks of a series that one task fills: a day of one-minute ticks
 
 
 def _recency(quotes: DataFrame) -> Column:
@@ -46,21 +47,34 @@ def last_price_per_venue(quotes: DataFrame) -> DataFrame:
 def prices_as_of(per_tick: DataFrame, interval_seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
     """As-of fill: every series' last known price at every tick up to the last tick.
 
-    Each series row stretches to the tick before the series' next quoted tick
-    (``lead``), or to the last tick of any series (a scalar subquery), and is
-    expanded with ``sequence``.  Output size is ticks x series, never quotes x ticks.
+    Series are cut into parts of ``TICKS_PER_PART`` ticks, so that a long one
+    spreads over as many tasks as it has parts.  A small table, with a row for
+    each series and part, carries the last price of a part to the start of those
+    that follow.  Within a part each price stretches to the tick before the next
+    one, and is expanded with ``sequence``.  ``price`` may be of any type.
     """
     shared_root(per_tick.sparkSession)
     # The per-tick table (series x ticks, far smaller than the quotes) is cut from
     # its lineage once, so the fill and the last-tick subquery do not each re-run
     # the feed parsing.  The checkpoint lives in the shared checkpoint folder.
-    per_tick = per_tick.checkpoint()
-    step = F.expr(f"make_dt_interval(0, 0, 0, {interval_seconds})")
+    per_tick = per_tick.select("exchange", "trading_pair", "tick", "price").checkpoint()
+    part_seconds = TICKS_PER_PART * interval_seconds
+    step, part_step = (F.expr(f"make_dt_interval(0, 0, 0, {n})") for n in (interval_seconds, part_seconds))
     last_tick = per_tick.agg(F.max("tick")).scalar()
-    w = Window.partitionBy("exchange", "trading_pair").orderBy("tick")
-    spans = per_tick.withColumn(
-        "until", F.coalesce(F.lead("tick").over(w) - step, last_tick)
+    quoted = per_tick.withColumn("part", times.floor_time(F.col("tick"), part_seconds))
+    by_part = Window.partitionBy("exchange", "trading_pair").orderBy("part")
+    carried = (
+        quoted.groupBy("exchange", "trading_pair", "part").agg(F.max_by("price", "tick").alias("price"))
+        .withColumn("until", F.coalesce(F.lead("part").over(by_part), times.floor_time(last_tick, part_seconds)))
+        .where(F.col("until") > F.col("part"))
+        .select("exchange", "trading_pair", "price", F.explode(F.sequence(F.col("part") + part_step, "until", part_step)).alias("part"))
     )
+    prices = quoted.withColumn("fresh", F.lit(True)).unionByName(
+        carried.withColumn("tick", F.col("part")).withColumn("fresh", F.lit(False)))
+    w = Window.partitionBy("exchange", "trading_pair", "part").orderBy("tick", "fresh")
+    end = F.least(F.col("part") + part_step, last_tick + step)
+    # A carried price has no tick of its own if the part's first tick was quoted.
+    spans = prices.withColumn("until", F.coalesce(F.lead("tick").over(w), end) - step).where(F.col("until") >= F.col("tick"))
     return spans.select(
         F.explode(F.sequence("tick", "until", step)).alias("tick"),
         "trading_pair", "exchange", "price",

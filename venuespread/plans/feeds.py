@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import feeds, snapshots
+from ..operators import feeds, markets, snapshots
 from ..session import ensure_utc, fresh_folder, shared_root
 from ..sources.tables import read_table
 
@@ -178,3 +179,20 @@ def opportunity_episodes(spark: SparkSession, tables_dir: str, tick_seconds: int
 def venue_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly open, high, low and close price of every tracked pair at every venue."""
     return snapshots.price_bars(quotes(spark, tables_dir))
+
+
+def venue_lead_lag(spark: SparkSession, tables_dir: str, max_lag_minutes: int = 10) -> DataFrame:
+    """Which exchange moves first: how closely one's price changes follow another's some minutes later."""
+    return markets.lead_lag(prices_as_of(spark, tables_dir), max_lag_minutes).withColumnRenamed("lag", "lag_minutes")
+
+
+def price_spikes(spark: SparkSession, tables_dir: str, percent: float = 1.0, tick_seconds: int = TICK_SECONDS,
+                 threshold: float = 0.01) -> DataFrame:
+    """Prices that jump and jump straight back, and how many opportunities rest on each."""
+    shared_root(spark)
+    clean = quotes(spark, tables_dir).checkpoint()
+    # Each price carries the response it came from through the fill.
+    per_tick = snapshots.last_price_per_tick(clean.withColumn("price", F.struct("price", "seq")), tick_seconds)
+    held = snapshots.prices_as_of(per_tick, tick_seconds).select("tick", "trading_pair", "exchange", "price.price", "price.seq")
+    built = snapshots.with_spread(snapshots.assemble_snapshots(held))
+    return markets.with_opportunities(markets.price_spikes(clean, percent), held, snapshots.snapshot_opportunities(built, threshold))

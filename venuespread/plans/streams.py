@@ -38,12 +38,12 @@ def batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resume_detection_stream(spark: SparkSession, tables_dir: str, chunks: int = 3) -> DataFrame:
     """Recovery drill: stop the detection stream after its first batch and resume it with that batch replayed.
 
-    The topic is staged into ``chunks`` offset ranges.  The first run sees only
-    the first range and stops after one micro-batch; its commit record is then
-    withdrawn, as if the query had died after writing but before committing,
-    the remaining ranges land, and the query restarts from its checkpoint,
-    re-running the first batch before the new ones.  Returns the final history
-    view, which must equal that of an uninterrupted run.
+    The topic is staged into ``chunks`` offset ranges, each of which becomes one
+    micro-batch.  The first run sees only the first range; its commit record is
+    then withdrawn, as if the query had died after writing but before
+    committing, and the query restarts from its checkpoint and runs that batch
+    again.  The other ranges land and are taken in one by one.  Returns the final
+    history view, which must equal that of an uninterrupted run.
     """
     ensure_utc(spark)
     prefer_rocksdb_state(spark)
@@ -51,21 +51,17 @@ def resume_detection_stream(spark: SparkSession, tables_dir: str, chunks: int =
     stores = detection.DetectionStores(f"{root}/stores")
     landing = f"{root}/landing"
     topic = read_table(spark, tables_dir, "price_messages")
-    bounds = streams.chunk_bounds(topic, "msg_offset", chunks)
-    if not bounds:
-        return detection.history_view(spark, stores)
-    streams.stage_chunk(topic, landing, "msg_offset", bounds[0], 0)
-
-    def run(trigger: str) -> None:
-        messages = streams.file_stream(spark, schemas.PRICE_MESSAGES, streams.landing_glob(landing),
-                                       max_files_per_trigger=1)
-        detection.start_detection(spark, messages, stores, trigger=trigger).awaitTermination()
-
-    run("once")
-    fs.delete_own_file(spark, f"{stores.checkpoint}/commits/0")
-    for i, b in enumerate(bounds[1:], start=1):
-        streams.stage_chunk(topic, landing, "msg_offset", b, i)
-    run("available_now")
+
+    def run() -> None:
+        messages = streams.file_stream(spark, schemas.PRICE_MESSAGES, streams.landing_glob(landing))
+        detection.start_detection(spark, messages, stores, trigger="once").awaitTermination()
+
+    for i, bounds in enumerate(streams.chunk_bounds(topic, "msg_offset", chunks)):
+        streams.stage_chunk(topic, landing, "msg_offset", bounds, i)
+        run()
+        if i == 0:
+            fs.delete_own_file(spark, f"{stores.checkpoint}/commits/0")
+            run()
     return detection.history_view(spark, stores)
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import audit, detect
-from ..session import ensure_utc, fresh_folder
+from ..operators import audit, detect, markets
+from ..session import ensure_utc, fresh_folder, shared_root
 from ..sources.history_store import HistoryStore
 from ..sources.recent_store import RecentStore
 from ..sources.tables import read_table
@@ -117,3 +117,13 @@ def message_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     messages = read_table(spark, tables_dir, "price_messages")
     return audit.message_lateness(detect.decode_messages(messages, keep=["broker_ts"]))
+
+
+def profit_after_delay(spark: SparkSession, tables_dir: str, delays: tuple[int, ...] = markets.DELAYS,
+                       threshold: float = THRESHOLD) -> DataFrame:
+    """How much of the opportunities' profit is left 10 seconds to an hour later."""
+    shared_root(spark)
+    # Detection and later prices both start from this table, so that messages are decoded once.
+    ranges = markets.price_ranges(venue_prices_long(spark, tables_dir)).checkpoint()
+    prices = ranges.select("event_time", "trading_pair", "exchange", F.explode(F.array("low", "high")).alias("price"))
+    return markets.profit_after_delay(detect.opportunities(detect.best_venues(prices), threshold), ranges, delays, threshold)

@@ -61,14 +61,12 @@ def chunk_bounds(df: DataFrame, order_column: str, chunks: int) -> list[tuple[in
 
 
 def stage_chunk(df: DataFrame, folder: str, order_column: str, bounds: tuple[int, int], index: int) -> str:
-    """Copy one range of a captured table into the landing folder as one file.
+    """Copy one range of a captured table into the landing folder, written by parallel tasks.
 
-    Chunks written one after another reach a file stream in order; with
-    ``maxFilesPerTrigger=1`` each becomes one micro-batch.
+    A stream that runs once after each range takes all its files as one micro-batch.
     """
     path = f"{folder.rstrip('/')}/chunk_{index:04d}"
-    (df.where((F.col(order_column) >= bounds[0]) & (F.col(order_column) < bounds[1]))
-     .coalesce(1).write.parquet(path))
+    df.where((F.col(order_column) >= bounds[0]) & (F.col(order_column) < bounds[1])).write.parquet(path)
     return path
 
 
