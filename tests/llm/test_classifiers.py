@@ -63,6 +63,21 @@ def test_misspellings_equal_brute_force():
             assert near[found[0]] == found[1] == min(near.values())
 
 
+def test_quotations_and_windows_of_any_length():
+    matcher = toxicity.Matcher({("blockhead", 0): 0.9, ("twerp", 0): 0.01})
+    plain, cited = matcher.score("blockhead"), 0.27
+    assert plain == pytest.approx(0.9)
+    long = "some words " * 100
+    for text in (f"“{long} blockhead {long}”", f'"{long} blockhead {long}"', "İ" * 60 + " “blockhead”", "„a“ and „blockhead“", "“a «b» blockhead”"):
+        assert matcher.score(text) == pytest.approx(cited), text
+    for text in ("“a” blockhead “b”", '"a" blockhead "b"', "“blockhead\n”", "” blockhead “", "“blockhead"):
+        assert matcher.score(text) == plain, text
+    # Every match of a window counts, and none outside it.
+    assert matcher.score("twerp " * 100) == pytest.approx(1 - 0.99**100)
+    assert matcher.score("twerp " * 5000) == pytest.approx(1 - 0.99**200)
+    assert matcher.score("“ " * 300_000 + "blockhead") == plain
+
+
 def test_toxic_terms_misspellings_and_quotations(spark):
     rng = random.Random(2)
     bad = ["blockhead", "nitwits"]  # made up for the test: stands for abuse

@@ -8,8 +8,10 @@ mostly cited.  The score of a document is that of its worst window of words.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,8 @@ WINDOW = 200  # words that count together
 QUOTED = 0.3  # weight of a match inside quotation marks
 CACHED = 500_000
 WORD = re.compile(r"\w+")
-OPEN, CLOSE = "\"“„«‘", "\"”“»’"
+CLOSING = dict(zip("\"“„«‘", "\"”“»’", strict=True))  # the mark that ends a quotation, by the one that begins it
+MARKS = re.compile("[\"“”„«»‘’\n]")
 
 
 def misspelled(trie: dict, word: str, longest: int = max(STEMS)) -> tuple[str, int] | None:
@@ -91,8 +94,7 @@ class Matcher:
             self.seen[word] = found if found in self.weights else None
 
     def matches(self, text: str) -> list[tuple[int, int, tuple[str, int]]]:
-        """The word number, the offset and the term of each match in a whole text."""
-        text = text.lower()
+        """The word number, the offset and the term of each match in a whole text in lower case."""
         words = WORD.findall(text)
         self.new_words(distinct := set(words))
         if not any(map(self.seen.__getitem__, distinct)):
@@ -100,27 +102,41 @@ class Matcher:
         return [(n, m.start(), found) for n, m in enumerate(WORD.finditer(text)) if (found := self.seen[m[0]])]
 
     def score(self, text: str | None) -> float:
-        found = [(n, self.weights[t] * (QUOTED if _quoted(text, at) else 1.0)) for n, at, t in self.matches(text)] if text else []
+        """How surely the worst window of a text is toxic, all its matches taken together."""
+        text = (text or "").lower()
+        found = self.matches(text)
+        if not found:
+            return 0.0
+        inside = quoted(text, [at for _, at, _ in found])
+        weights = (self.weights[term] * (QUOTED if q else 1.0) for (_, _, term), q in zip(found, inside, strict=True))
+        # Sums of logarithms up to each match: their differences give the doubt left by a window's matches.
+        doubt = [0.0, *accumulate(math.log(max(1 - w, 1e-9)) for w in weights)]
         worst = first = 0
-        for last in range(len(found)):
-            while found[last][0] - found[first][0] >= WINDOW:
+        for last, (word, _, _) in enumerate(found):
+            while word - found[first][0] >= WINDOW:
                 first += 1
-            clean = 1.0
-            for _, weight in found[first : last + 1][-50:]:
-                clean *= 1 - weight
-            worst = max(worst, 1 - clean)
-        return float(worst)
-
-
-def _quoted(text: str, at: int, reach: int = 200) -> bool:
-    """Whether a quotation opens before a word on its line and closes after it."""
-    before = text[max(0, at - reach) : at].rpartition("\n")[2]
-    after = text[at : at + reach].partition("\n")[0]
-    for a, b in zip(OPEN, CLOSE, strict=True):
-        inside = before.count(a) % 2 == 1 if a == b else before.rfind(a) > before.rfind(b)
-        if inside and b in after:
-            return True
-    return False
+            worst = min(worst, doubt[last + 1] - doubt[first])
+        return round(1 - math.exp(worst), 12)
+
+
+def quoted(text: str, offsets: list[int]) -> list[bool]:
+    """Whether each of the ascending ``offsets`` lies inside a quotation, which begins and ends on one line."""
+    begun, quotations = {}, []
+    for m in MARKS.finditer(text):
+        if m[0] == "\n":
+            begun.clear()
+        elif m[0] in begun:
+            quotations.append((begun.pop(m[0]), m.start()))
+        elif m[0] in CLOSING:
+            begun.setdefault(CLOSING[m[0]], m.start())
+    quotations.sort()
+    found, nearest, end = [], 0, -1
+    for at in offsets:
+        while nearest < len(quotations) and quotations[nearest][0] < at:
+            end = max(end, quotations[nearest][1])
+            nearest += 1
+        found.append(at < end)
+    return found
 
 
 def choose_terms(documents: dict[str, set[int]], total: int) -> list[str]:
