@@ -150,3 +150,18 @@ def test_late_quote_for_an_open_tick_counts(spark, tmp_path):
     got = {r.timestamp.minute: r.prices for r in snapshots.snapshots_table(spark, out).collect()}
     assert got == {5: {"binance": 100.0, "coinbase": 101.0}, 6: {"binance": 100.0, "coinbase": 105.0},
                    7: {"binance": 102.0, "coinbase": 105.0}, 8: {"binance": 102.0, "coinbase": 105.0}}
+
+
+def test_late_rows_are_logged(spark, tables_dir):
+    """The first batch puts the watermark at 00:09, which the third is held against: one of its prices is older."""
+    def message(offset, minute, prices):
+        value = {"timestamp": f"2026-03-01T00:{minute:02}:00", "trading_pair": "P", "prices": prices}
+        return offset, dt.datetime(2026, 3, 1), json.dumps(value)
+
+    rows = [message(0, 0, {"a": 1.0}), message(1, 10, {"a": 1.0}), message(2, 10, {"b": 1.0}), message(3, 12, {"b": 1.0}),
+            message(4, 1, {"a": 1.0}), message(5, 13, {"a": 1.0, "b": 2.0})]
+    write_tables(spark, tables_dir, price_messages=(rows, MSG_DDL))
+    got = [tuple(r) for r in streams.stream_watermarks(spark, tables_dir, chunks=3).orderBy("batch_id").collect()]
+    assert [r[:4] for r in got] == [(0, None, 2, 0), (1, dt.datetime(2026, 3, 1, 0, 9), 2, 0), (2, dt.datetime(2026, 3, 1, 0, 11), 2, 1)]
+    write_tables(spark, tables_dir, price_messages=([], MSG_DDL))
+    assert streams.stream_watermarks(spark, tables_dir).count() == 0

@@ -13,7 +13,7 @@ from .. import schemas
 from ..session import ensure_utc, fresh_folder, prefer_rocksdb_state
 from ..sources import fs, streams
 from ..sources.tables import read_table
-from ..streaming import detection, ingest, live, snapshots, venues
+from ..streaming import detection, ingest, live, progress, snapshots, venues
 
 
 def _detect(spark: SparkSession, tables_dir: str) -> detection.DetectionStores:
@@ -75,6 +75,31 @@ def stream_best_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
     return venues.latest_emitted(spark, f"{root}/out")
 
 
+def stream_watermarks(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
+    """How the watermark of the topic stream moves, what it drops as late and how much state it keeps.
+
+    The topic arrives in ``chunks`` offset ranges, one micro-batch each; each batch
+    gives a row.
+    """
+    ensure_utc(spark)
+    prefer_rocksdb_state(spark)
+    root = fresh_folder(spark, "watermarks")
+    topic = read_table(spark, tables_dir, "price_messages")
+    log = progress.ProgressLog(spark, f"{root}/progress")
+    spark.streams.addListener(log)
+    try:
+        for i, bounds in enumerate(streams.chunk_bounds(topic, "msg_offset", chunks)):
+            streams.stage_chunk(topic, f"{root}/landing", "msg_offset", bounds, i)
+            messages = streams.file_stream(spark, schemas.PRICE_MESSAGES, streams.landing_glob(f"{root}/landing"))
+            query = venues.start_best_venues(spark, messages, f"{root}/out", f"{root}/checkpoint", trigger="once")
+            query.awaitTermination()
+            if not log.wait(query):
+                raise TimeoutError("no news of the stream's batches")
+    finally:
+        spark.streams.removeListener(log)
+    return progress.logged_batches(spark, log.folder).select("batch_id", "watermark", "input_rows", "late_rows", "state_rows")
+
+
 def stream_ingest_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuous quote ingest from captured responses; returns the appended quotes table."""
     ensure_utc(spark)
