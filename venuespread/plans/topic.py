@@ -9,6 +9,7 @@ from ..operators import audit, detect, markets
 from ..session import ensure_utc, fresh_folder, shared_root
 from ..sources.history_store import HistoryStore
 from ..sources.recent_store import RecentStore
+from ..sources.snapshot_archive import SnapshotArchive
 from ..sources.tables import read_table
 
 THRESHOLD = detect.DEFAULT_THRESHOLD
@@ -127,3 +128,14 @@ def profit_after_delay(spark: SparkSession, tables_dir: str, delays: tuple[int,
     ranges = markets.price_ranges(venue_prices_long(spark, tables_dir)).checkpoint()
     prices = ranges.select("event_time", "trading_pair", "exchange", F.explode(F.array("low", "high")).alias("price"))
     return markets.profit_after_delay(detect.opportunities(detect.best_venues(prices), threshold), ranges, delays, threshold)
+
+
+def archive_snapshots(spark: SparkSession, tables_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Extend the archive by the topic's new messages; return its snapshots, one per time and pair.
+
+    ``archive_dir`` names an archive to go on with; by default a new one is begun.
+    """
+    ensure_utc(spark)
+    archive = SnapshotArchive(spark, archive_dir or fresh_folder(spark, "snapshot-archive"))
+    archive.extend(read_table(spark, tables_dir, "price_messages"))
+    return archive.snapshots().drop("day")
