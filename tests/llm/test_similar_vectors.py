@@ -1,6 +1,6 @@
 import numpy as np
 
-from venuespread.llm.similar_vectors import similar_vectors
+from venuespread.llm.similar_vectors import BEAM, Shard, similar_vectors
 from venuespread.llm.small_world import SmallWorld
 
 
@@ -18,6 +18,16 @@ def test_graph_recall():
     assert np.mean([len(set(a[:64]) & set(b)) / 10 for a, b in zip(ids, truth, strict=True)]) > 0.9
 
 
+def test_dense_groups_have_few_nodes_and_all_links():
+    rng = np.random.default_rng(1)
+    x = unit(np.concatenate([rng.normal(size=(2000, 32)), rng.normal(size=(1, 32)) + 0.05 * rng.normal(size=(1500, 32))]))
+    shard = Shard(x, 0.9)
+    assert len(np.unique(shard.graph.node[2000:])) < 5
+    found, beam = shard.audited_links(x[::14], BEAM)
+    assert beam == BEAM
+    assert [sorted(f) for f in found] == [np.flatnonzero(row).tolist() for row in x[::14] @ x.T >= 0.9]
+
+
 def test_links_and_groups_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(260, 16))

@@ -8,9 +8,13 @@ LINKS = 12  # neighbours of a node on a level; twice as many on the lowest
 
 
 class SmallWorld:
-    """Each level links a tenth of the nodes below it; a search descends from the top and widens on the lowest."""
+    """Each level links a tenth of the nodes below it; a search descends from the top and widens on the lowest.
 
-    def __init__(self, vectors: np.ndarray, beam: int = 48):
+    A vector whose similarity to a node is ``cover`` or more does not become a
+    node: it hangs on that one, as ``node`` tells, so that dense regions stay small.
+    """
+
+    def __init__(self, vectors: np.ndarray, beam: int = 48, cover: float = np.inf):
         self.x = vectors.astype(np.float32)
         n = len(vectors)
         rng = np.random.default_rng(0)
@@ -18,25 +22,33 @@ class SmallWorld:
         self.links = [np.full((n, LINKS * (2 if lv == 0 else 1)), -1, np.int32) for lv in range(1 + max(self.level, default=0))]
         # Nodes of high levels come first, so that every later one finds an entry; batches double in size.
         order, at = np.argsort(-self.level, kind="stable"), 1
-        self.entry = int(order[0]) if n else -1
+        self.entry, self.node = int(order[0]) if n else -1, np.arange(n)
         while at < n:
             size = min(at, 256, n - at)
-            self._insert(order[at : at + size], beam)
+            self._insert(order[at : at + size], beam, cover)
             at += size
 
-    def _insert(self, new: np.ndarray, beam: int) -> None:
-        near = np.full((len(new), 1), self.entry)
+    def _insert(self, new: np.ndarray, beam: int, cover: float) -> None:
+        near, levels = np.full((len(new), 1), self.entry), []
         for lv in range(len(self.links) - 1, -1, -1):
-            here = self.level[new] >= lv
-            found, sims = self._search(self.x[new], near, beam if here.any() else 1, lv)
+            found, sims = self._search(self.x[new], near, beam if (self.level[new] >= lv).any() else 1, lv)
             near = found[:, :1]
+            levels.append((lv, found))
+        # Nodes of one batch may be neighbours too.
+        among = self.x[new] @ self.x[new].T
+        np.fill_diagonal(among, -np.inf)
+        free = sims[:, 0] < cover
+        self.node[new[~free]] = near[~free, 0]
+        for i in np.flatnonzero(free & (np.tril(among) >= cover).any(1)):
+            peers = np.flatnonzero(free[:i] & (among[i, :i] >= cover))
+            if len(peers):
+                free[i], self.node[new[i]] = False, new[peers[0]]
+        for lv, found in levels:
+            here = free & (self.level[new] >= lv)
             if here.any():
-                # Nodes of one batch may be neighbours too.
-                rows = new[here]
-                among = self.x[rows] @ self.x[rows].T
-                np.fill_diagonal(among, -np.inf)
-                peers = np.argsort(-among, 1)[:, :LINKS]
-                ids = np.concatenate([found[here], np.where(np.isfinite(np.take_along_axis(among, peers, 1)), rows[peers], -1)], 1)
+                rows, between = new[here], among[np.ix_(here, here)]
+                peers = np.argsort(-between, 1)[:, :LINKS]
+                ids = np.concatenate([found[here], np.where(np.isfinite(np.take_along_axis(between, peers, 1)), rows[peers], -1)], 1)
                 chosen = self._diverse(rows, ids, self.links[lv].shape[1] // 2)
                 self.links[lv][rows, : chosen.shape[1]] = chosen
                 self._link_back(rows, chosen, lv)
@@ -46,7 +58,7 @@ class SmallWorld:
         sims = np.where(ids >= 0, np.einsum("nd,ncd->nc", self.x[nodes], self.x[ids]), -np.inf)
         order = np.argsort(-sims, 1, kind="stable")
         ids, sims = np.take_along_axis(ids, order, 1), np.take_along_axis(sims, order, 1)
-        between = np.einsum("nad,nbd->nab", self.x[ids], self.x[ids])
+        between = (x := self.x[ids]) @ x.transpose(0, 2, 1)
         kept = np.zeros(ids.shape, bool)
         for c in range(ids.shape[1]):
             near = np.where(kept, between[:, c], -np.inf).max(1, initial=-np.inf)

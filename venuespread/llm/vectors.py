@@ -42,7 +42,7 @@ def held_against(held: DataFrame, stream: DataFrame, parts: int, work: Callable,
         return df.select(*[F.col(n) if n in df.columns else F.lit(None).cast(other.schema[n].dataType).alias(n) for n in names])
 
     rows = null(held, stream).withColumn("kind", F.lit(0)).union(null(stream, held).withColumn("kind", F.lit(1)))
-    rows = rows.repartition(4 * parts, "part").sortWithinPartitions("part", "kind")
+    rows = rows.repartitionById(parts, "part").sortWithinPartitions("part", "kind")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(batches)
