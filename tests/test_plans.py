@@ -29,6 +29,11 @@ def test_feed_plans_have_no_python(spark, small):
         assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+def test_feed_health_shuffles_responses_not_items(spark, small):
+    shuffles = [line for line in physical(feeds.feed_health_hourly(spark, small)).splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("pos#" in line for line in shuffles)
+
+
 def test_history_filters_reach_the_scan(spark, small):
     plan = physical(reports.opportunity_history(spark, small, "BTC/USDT"))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
