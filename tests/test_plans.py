@@ -34,6 +34,11 @@ def test_feed_health_shuffles_responses_not_items(spark, small):
     assert shuffles and not any("pos#" in line for line in shuffles)
 
 
+def test_only_messages_of_split_keys_are_taken_apart(spark, small):
+    plan = physical(topic.split_snapshots(spark, small))
+    assert "Window" in plan and plan.index("Generate explode") < plan.index("Window")
+
+
 def test_history_filters_reach_the_scan(spark, small):
     plan = physical(reports.opportunity_history(spark, small, "BTC/USDT"))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]

@@ -40,19 +40,21 @@ def split_snapshots(decoded: DataFrame) -> DataFrame:
 
     ``distinct_values`` separates retried duplicates (one distinct text) from
     genuinely split price sets; ``venues`` counts every venue name named in the
-    key's messages, null prices included.
+    key's messages, null prices included.  Texts are told apart by their SHA-256,
+    and only the messages of keys with several are taken apart and counted.
     """
-    valid = decoded.where(F.col("event_time").isNotNull() & F.col("trading_pair").isNotNull())
-    entries = valid.select("msg_offset", "value", "event_time", "trading_pair",
-                           F.explode_outer(F.map_keys("prices")).alias("exchange"))
+    messages = decoded.where(F.col("event_time").isNotNull() & F.col("trading_pair").isNotNull()).select(
+        "msg_offset", F.unhex(F.sha2("value", 256)).alias("text"), "event_time", "trading_pair", F.map_keys("prices").alias("exchanges"))
+    key = Window.partitionBy("event_time", "trading_pair")
+    several = messages.withColumns({"first": F.min("msg_offset").over(key), "last": F.max("msg_offset").over(key)}).where("first < last")
+    entries = several.select("msg_offset", "text", "event_time", "trading_pair", F.explode_outer("exchanges").alias("exchange"))
     return (
         entries.groupBy(F.col("event_time").alias("timestamp"), "trading_pair")
         .agg(
             F.count_distinct("msg_offset").alias("messages"),
-            F.count_distinct("value").alias("distinct_values"),
+            F.count_distinct("text").alias("distinct_values"),
             F.count_distinct("exchange").alias("venues"),
         )
-        .where(F.col("messages") >= 2)
     )
 
 
