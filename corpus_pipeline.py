@@ -25,19 +25,25 @@ def unused(docs: DataFrame, name: str) -> str:
     return name
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``text`` and ``row``, which holds all other columns: names do not clash, and texts travel to Python once."""
+    return docs.select(F.struct(*[c for c in docs.columns if c.lower() != "text"]).alias("row"), F.col("text").alias("text"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that the toxicity lexicon, learned from the labelled ones among them, rejects."""
     weights = toxicity.learned_from(docs, table(spark, sf_dir, "labels"))
-    scored = toxicity.rate(docs.select(F.struct(*docs.columns).alias("row"), "text"), weights, keep=["row"])
-    return scored.where(F.col("score") < TOXIC).select("row.*")
+    scored = toxicity.rate(packed(docs), weights, keep=["row", "text"])
+    return scored.where(F.col("score") < TOXIC).select(*[(F.col("text") if c.lower() == "text" else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents in no language, null texts and texts without a letter, and fill in languages that are not stated."""
-    found = languages.identify(docs.select(F.struct(*docs.columns).alias("row"), "text"), languages.trained_on(docs), keep=["row"])
+    found = languages.identify(packed(docs), languages.trained_on(docs), keep=["row", "text"])
     # Without any stated language there is nothing to learn from, and all predictions are "und".
     lang = F.coalesce("row.lang", F.nullif("lang_pred", F.lit("und"))).alias("lang")
-    return found.where(F.col("row.text").rlike(r"\p{L}")).select(*[lang if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
+    columns = {"text": F.col("text"), "lang": lang}
+    return found.where(F.col("text").rlike(r"\p{L}")).select(*[columns.get(c.lower(), F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -70,3 +70,9 @@ def test_any_column_names(spark, tmp_path):
     found = docs.collect()
     assert found and all(r[n] == f"{r.doc_id}{n}" for r in found for n in names)
     assert {r.doc_id % 2 for r in found} == {0}
+
+
+def test_texts_travel_once(spark):
+    docs = spark.createDataFrame([(1, "a text", "x", "en")], "doc_id long, text string, source string, lang string")
+    sent = corpus_pipeline.packed(docs)
+    assert sent.columns == ["row", "text"] and sent.select("row.*").columns == ["doc_id", "source", "lang"]
