@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from venuespread.llm.components import components
-from venuespread.llm.near_duplicates import near_duplicates, shingles, signatures
+from venuespread.llm.near_duplicates import _common_first, near_duplicates, rarest, shingles, signatures
 
 
 def test_signatures_estimate_weighted_similarity():
@@ -109,3 +109,34 @@ def test_chains_of_texts_with_a_common_passage(spark):
     ]
     rows = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
     assert {r.doc_id: r.class_id for r in rows} == {i: i - i % 12 for i in range(360)}
+
+
+def test_similar_sets_meet_at_their_first_common_shingle():
+    rng = np.random.default_rng(3)
+    sets = []
+    for _ in range(150):
+        base = rng.choice(60, rng.integers(1, 60), replace=False)
+        sets += [np.unique(base), np.unique(np.concatenate([base[: rng.integers(len(base) // 2, len(base)) + 1], rng.choice(90, rng.integers(0, 8))]))]
+    sets = [s.astype(np.int32) for s in sets]
+    common, counts = np.unique(np.concatenate(sets), return_counts=True)
+    first, most = rarest(sets, common, counts, 0.8)
+    places = [dict(zip(f.tolist(), m.tolist(), strict=True)) for f, m in zip(first, most, strict=True)]
+    similar = 0
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            shared = len(np.intersect1d(a, b))
+            if shared >= 0.8 * (len(a) + len(b) - shared):
+                similar += 1
+                assert any(places[i][s] >= len(b) and places[j][s] >= len(a) for s in places[i].keys() & places[j].keys())
+    assert similar > 100
+
+
+def test_texts_too_far_from_a_group_are_not_compared_with_all_of_it(spark, tmp_path):
+    # Made-up shingles: 20 texts of one group and 20 others share a passage, but the others have too much of their own to be similar.
+    rows = []
+    for i in range(40):
+        own = 10 if i < 20 else 30
+        shared = np.arange(200 - own, dtype=np.int32)
+        rows.append((i, 0 if i < 20 else i, [0, 0, 0, 0], np.concatenate([shared, np.arange(own, dtype=np.int32) + 1000 * (i + 1)]).tobytes()))
+    texts = spark.createDataFrame(rows, "id long, class long, bits array<long>, shingles binary")
+    assert _common_first(texts, str(tmp_path), 0.8).count() == 0

@@ -132,21 +132,22 @@ def _elements():
     return lambda sets: [[np.frombuffer(s, np.int32) for s in sets]]
 
 
-def rarest(sets: list[np.ndarray], common: np.ndarray, counts: np.ndarray, threshold: float) -> tuple[list[np.ndarray], list[int]]:
-    """The first shingles of each set, from rare to common, and how many of them count if the other set is larger.
+def rarest(sets: list[np.ndarray], common: np.ndarray, counts: np.ndarray, threshold: float) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The first shingles of each set, from rare to common, and for each the size of the largest set that may meet this one there.
 
     ``common`` are sorted shingles with their ``counts``; all others are rare.
     The first shingle that two similar sets share has all their common ones
-    behind it, so that it cannot stand late in either, and still earlier in the smaller set.
+    behind it.  So it cannot stand late in either, and the later it stands, the smaller the other set must be.
     """
-    first, early = [], []
+    first, most = [], []
     for s in sets:
         at = np.minimum(np.searchsorted(common, s), max(0, len(common) - 1))
         often = np.where(common[at] == s, counts[at], 0) if len(common) else np.zeros(len(s), np.int64)
         ranked = s[np.lexsort((s, often))]
         first.append(ranked[: len(s) - int(np.ceil(threshold * len(s) - 1e-6)) + 1])
-        early.append(len(s) - int(np.ceil(2 * threshold / (1 + threshold) * len(s) - 1e-6)) + 1)
-    return first, early
+        behind = len(s) - np.arange(len(first[-1]))
+        most.append(np.floor(behind * (1 + threshold) / threshold - len(s) + 1e-6).astype(np.int64))
+    return first, most
 
 
 def _rarest(common: np.ndarray, counts: np.ndarray, threshold: float):
@@ -202,10 +203,12 @@ def _undecided(lists: DataFrame, groups: DataFrame, by: str) -> DataFrame:
 
 
 def _common_first(texts: DataFrame, folder: str, threshold: float) -> DataFrame:
-    """Lists of texts that share one of their rarest shingles: ``list``, ``id``, ``class``, ``bits``, ``size``, ``early``.
+    """Lists of texts that share one of their rarest shingles: ``list``, ``id``, ``class``, ``bits``, ``size``, ``most``.
 
-    ``texts`` has ``id``, ``class``, ``bits``, ``shingles``.  Lists of one group are left
-    out, and of lists with the same texts there is one.
+    ``texts`` has ``id``, ``class``, ``bits``, ``shingles``.  ``most`` is the size of the
+    largest text that may be similar if this shingle is the first one shared.
+    Texts for which all others of a list are too large are left out of it, as
+    are lists of one group.  Of lists with the same texts there is the one whose shingle comes first.
     """
     spark, n = texts.sparkSession, texts.select("id").count()
     sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1_000_000 * SAMPLE / max(1, n))
@@ -214,16 +217,17 @@ def _common_first(texts: DataFrame, folder: str, threshold: float) -> DataFrame:
     common, count = (counts.column(c).to_numpy() for c in ("element", "count"))
     order = np.argsort(common)
     common, count = common[order], count[order]
-    first = add_columns(texts, lambda: _rarest(common, count, threshold), ["shingles"], "first array<int>, early int, size int", ["id", "class", "bits"])
-    first.select("id", "class", "bits", "size", "early", F.posexplode("first").alias("at", "list")).select(
-        "list", "id", "class", "bits", "size", (F.col("at") < F.col("early")).alias("early")
-    ).write.parquet(f"{folder}/first")
+    first = add_columns(texts, lambda: _rarest(common, count, threshold), ["shingles"], "list array<int>, most array<int>, size int", ["id", "class", "bits"])
+    first.select("id", "class", "bits", "size", F.inline(F.arrays_zip("list", "most"))).write.parquet(f"{folder}/first")
     first = spark.read.parquet(f"{folder}/first")
+    # The smaller text of a pair can meet texts of its own size.
+    least = first.where("most >= size").groupBy("list").agg(F.min("size").alias("least"))
+    first = first.join(least, "list").where("most >= least").drop("least")
     lists = first.groupBy("list").agg(
-        F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"), F.max("early").alias("any"),
-        F.sum(F.xxhash64("id", "early").cast("decimal(20,0)")).alias("texts"),
+        F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"), F.sum("most").alias("most"),
+        F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("texts"),
     )
-    lists = lists.where("low < high and any").groupBy("n", "texts").agg(F.min("list").alias("list")).select("list")
+    lists = lists.where("low < high").groupBy("n", "texts").agg(F.max_by("list", "most").alias("list")).select("list")
     return first.join(lists, "list")
 
 
@@ -240,7 +244,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", thre
     original is to each of its copies.  This joins most groups with a few
     comparisons for each text.  Where a bucket still holds several groups, as
     with texts that have a common passage, any two of its texts may be similar:
-    they are compared if they share one of their rarest shingles and no group yet.
+    they are compared if they have no group in common yet, and share one of their
+    rarest shingles so early that enough others can follow.
     No pair that met in a bucket is given up without a comparison or this proof;
     pairs whose signatures differ far too much are not compared by shingles.
     """
@@ -280,10 +285,9 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", thre
         lists.join(sizes, "list").withColumn("centre", chosen).drop("n").write.parquet(f"{folder}/chosen{step}")
         lists = spark.read.parquet(f"{folder}/chosen{step}")
         a, b = lists.where("centre").alias("a"), lists.alias("b")
-        smaller = F.expr("if(struct(a.size, a.id) < struct(b.size, b.id), a.early, b.early)")
-        near = F.expr("least(a.size, b.size)") >= threshold * F.expr("greatest(a.size, b.size)") - 1e-6
+        near = F.expr("a.size <= b.most and b.size <= a.most and (a.id < b.id or not b.centre)")
         alike = F.expr(_apart("a.bits", "b.bits")) <= most_apart(threshold)
-        pairs = a.join(b, F.expr("a.list = b.list and a.class != b.class") & smaller & near & alike)
+        pairs = a.join(b, F.expr("a.list = b.list and a.class != b.class") & near & alike)
         pairs = links.compare(pairs.select(F.expr("greatest(a.id, b.id) a"), F.expr("least(a.id, b.id) b")).distinct())
         step, lists = step + 1, lists.where("not centre").drop("centre")
         groups = links.groups() if pairs.where("similar").take(1) else groups
