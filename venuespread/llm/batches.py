@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from venuespread.session import prefer_small_batches
+
 ROWS = 256  # rows handled at a time, so that a worker holds few texts at once
 BYTES = 1 << 21  # of text and binary values handled at a time; a single longer one is handled alone
 
@@ -69,4 +71,5 @@ def add_columns(
                     names=kept + new.names,
                 )
 
+    prefer_small_batches(df.sparkSession)
     return df.select(*dict.fromkeys(kept + inputs)).mapInArrow(run, schema)
